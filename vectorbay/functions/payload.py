@@ -24,6 +24,7 @@ PATH_TYPE = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("type", T.StringType()),
     T.StructField("json", T.StringType()),
+    T.StructField("text", T.StringType()),
     T.StructField("elems", T.ArrayType(ELEM_TYPE)),
 ])
 
@@ -43,7 +44,11 @@ def _paths_udf(s: pd.Series) -> pd.Series:
 
 
 def payload_paths(col: Column) -> Column:
-    """All paths of a JSON object as ``array<struct<path, type, json, elems>>``.
+    """All paths of a JSON object as ``array<struct<path, type, json, text, elems>>``.
+
+    ``json`` is the compact JSON text of the value, ``text`` the plain value
+    of a string (null for other types) and ``elems`` the type and JSON text
+    of each element of an array.
 
     Null when the text is null, is not JSON or is not an object.
     """
@@ -297,3 +302,179 @@ def _schema_udf(s: pd.Series) -> pd.Series:
 def schema_fields(col: Column) -> Column:
     """Declared fields of a payload-schema JSON text, depth first."""
     return _schema_udf(col)
+
+
+# --------------------------------------------------------------- edits
+
+ENTRY_TYPE = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("json", T.StringType()),
+])
+
+
+def _entries_one(text):
+    ok, value = jt.try_load(text)
+    if not ok or not isinstance(value, dict):
+        return None
+    return [{"key": k, "json": jt.dump(v)} for k, v in value.items()]
+
+
+@F.pandas_udf(T.ArrayType(ENTRY_TYPE))
+def _entries_udf(s: pd.Series) -> pd.Series:
+    return s.map(_entries_one)
+
+
+def object_entries(col: Column) -> Column:
+    """Top-level ``(key, json)`` entries of a JSON object; null when not an object."""
+    return _entries_udf(col)
+
+
+def _string_list_one(text):
+    ok, value = jt.try_load(text)
+    if not ok or not isinstance(value, list):
+        return None
+    return [v for v in value if isinstance(v, str) and not isinstance(v, jt.Num)]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _string_list_udf(s: pd.Series) -> pd.Series:
+    return s.map(_string_list_one)
+
+
+def string_list(col: Column) -> Column:
+    """The string elements of a JSON list; null when the text is not a list."""
+    return _string_list_udf(col)
+
+
+def _loaded_entries(entries):
+    out = {}
+    for e in ([] if entries is None else entries):
+        ok, v = jt.try_load(e["json"])
+        if ok:
+            out[e["key"]] = v
+    return out
+
+
+def _merge_entries_one(text, entries, under):
+    ok, value = jt.try_load(text)
+    base = value if ok and isinstance(value, dict) else {}
+    patch = _loaded_entries(entries)
+    if under is None:
+        return jt.dump(jt.merge_into(base, patch))
+    inner = base.get(under)
+    inner = inner if isinstance(inner, dict) else {}
+    out = dict(base)
+    out[under] = jt.merge_into(inner, patch)
+    return jt.dump(out)
+
+
+@F.pandas_udf(T.StringType())
+def _merge_top_udf(text: pd.Series, entries: pd.Series) -> pd.Series:
+    return pd.Series([_merge_entries_one(t, e, None) for t, e in zip(text, entries)], dtype=object)
+
+
+@F.pandas_udf(T.StringType())
+def _merge_meta_udf(text: pd.Series, entries: pd.Series) -> pd.Series:
+    return pd.Series([_merge_entries_one(t, e, "metadata") for t, e in zip(text, entries)],
+                     dtype=object)
+
+
+def merge_entries(payload: Column, entries: Column, under_metadata: bool = False) -> Column:
+    """Shallow-merge ``(key, json)`` entries into a payload, or into its ``metadata`` object.
+
+    A null or non-object payload counts as ``{}``; under ``metadata`` a
+    missing or non-object metadata becomes ``{}`` before the merge.
+    """
+    return (_merge_meta_udf if under_metadata else _merge_top_udf)(payload, entries)
+
+
+def _delete_keys_one(text, keys, under):
+    if keys is None or len(keys) == 0:
+        return text
+    ok, value = jt.try_load(text)
+    if not ok or not isinstance(value, dict):
+        return text
+    if under is None:
+        out = value
+        for k in keys:
+            out = jt.delete_at(out, k.split("."))
+        return jt.dump(out)
+    inner = value.get(under)
+    if not isinstance(inner, dict):
+        return text
+    inner = {k: v for k, v in inner.items() if k not in set(keys)}
+    out = dict(value)
+    out[under] = inner
+    return jt.dump(out)
+
+
+@F.pandas_udf(T.StringType())
+def _delete_top_udf(text: pd.Series, keys: pd.Series) -> pd.Series:
+    return pd.Series([_delete_keys_one(t, k, None) for t, k in zip(text, keys)], dtype=object)
+
+
+@F.pandas_udf(T.StringType())
+def _delete_meta_udf(text: pd.Series, keys: pd.Series) -> pd.Series:
+    return pd.Series([_delete_keys_one(t, k, "metadata") for t, k in zip(text, keys)],
+                     dtype=object)
+
+
+def delete_keys(payload: Column, keys: Column, under_metadata: bool = False) -> Column:
+    """Remove keys (dotted = nested) from a payload, or plain keys from its ``metadata``."""
+    return (_delete_meta_udf if under_metadata else _delete_top_udf)(payload, keys)
+
+
+FOLD_EDIT_TYPE = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
+FOLD_RESULT_TYPE = T.StructType([
+    T.StructField("exists", T.BooleanType()),
+    T.StructField("payload", T.StringType()),
+])
+
+
+def _fold_one(text, edits):
+    ok, value = jt.try_load(text)
+    payload = value if ok else None
+    exists = True
+    changed = False
+    for e in sorted([] if edits is None else list(edits), key=lambda r: r["seq"]):
+        if not exists:
+            break
+        op = e["op"]
+        if op == "delete_points":
+            exists = False
+            continue
+        if op == "delete_filter":
+            parsed = parse_filter_text(e["body"])
+            if parsed["reason"] is None and parsed["n_conditions"] and \
+                    jt.filter_passes(parsed["conds"], payload):
+                exists = False
+            continue
+        bok, body = jt.try_load(e["body"])
+        if bok:
+            payload = jt.apply_edit(payload, op, e["path"], body)
+            changed = True
+    if not changed:
+        return {"exists": exists, "payload": text}
+    return {"exists": exists, "payload": None if payload is None else jt.dump(payload)}
+
+
+@F.pandas_udf(FOLD_RESULT_TYPE)
+def _fold_udf(text: pd.Series, edits: pd.Series) -> pd.DataFrame:
+    rows = [_fold_one(t, e) for t, e in zip(text, edits)]
+    return pd.DataFrame({"exists": [r["exists"] for r in rows],
+                         "payload": [r["payload"] for r in rows]})
+
+
+def fold_edits(payload: Column, edits: Column) -> Column:
+    """Apply an ordered edit list to one point: ``struct<exists, payload>``.
+
+    Handles every edit kind, including deletes by id and by filter, which
+    end the point; filters are checked against the payload as edited so far.
+    """
+    return _fold_udf(payload, edits)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorbay.operators import ingest, validation
+from vectorbay.operators import edits, filters, ingest, reads, search, validation
 from vectorbay.sources.tables import read
 
 
@@ -78,3 +78,182 @@ def schema_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
 def uuid_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """UUIDs written under several spellings in one collection."""
     return validation.uuid_spelling_conflicts(_writes(spark, data_dir))
+
+
+# ------------------------------------------------------------- points
+
+def _points(spark, data_dir):
+    return ingest.collection_upsert(_writes(spark, data_dir), _scopes(spark, data_dir))
+
+
+def _requests(spark, data_dir):
+    return read(spark, data_dir, "search_requests")
+
+
+def _edits(spark, data_dir):
+    return read(spark, data_dir, "point_edits")
+
+
+def filter_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and delete edits whose filter is refused, with the reason."""
+    return filters.filter_refusals(_requests(spark, data_dir), _edits(spark, data_dir))
+
+
+def filter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point ids matching each request's filter."""
+    return reads.filter_points(_requests(spark, data_dir), _points(spark, data_dir),
+                               _scopes(spark, data_dir))
+
+
+def count_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points in each request's scope, overall and passing its filter."""
+    return reads.count_points(_requests(spark, data_dir), _points(spark, data_dir),
+                              _scopes(spark, data_dir))
+
+
+def search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of every exact search request."""
+    return search.search_exact(_requests(spark, data_dir), _points(spark, data_dir),
+                               _scopes(spark, data_dir))
+
+
+def search_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four scores for the top hits of each exact request."""
+    return search.search_metrics(_requests(spark, data_dir), _points(spark, data_dir),
+                                 _scopes(spark, data_dir))
+
+
+def knn_join_keyed(spark: SparkSession, data_dir: str, *, key: str = "category",
+                   k: int = 5) -> DataFrame:
+    """Best hits per category for each exact request."""
+    return search.knn_join_keyed(_requests(spark, data_dir), _points(spark, data_dir),
+                                 _scopes(spark, data_dir), key=key, k=k)
+
+
+def request_vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each search request can or cannot be answered."""
+    return search.request_vector_audit(_requests(spark, data_dir), _scopes(spark, data_dir))
+
+
+def scan_points(spark: SparkSession, data_dir: str, *, workspace: str | None = None,
+                collection: str = "product_catalog", filter_text: str | None = None,
+                with_payload: bool = True, with_vectors: bool = False) -> DataFrame:
+    """Matching current points of one collection."""
+    return reads.scan_points(_points(spark, data_dir), workspace, collection, filter_text,
+                             with_payload, with_vectors)
+
+
+def scroll_page(spark: SparkSession, data_dir: str, *, workspace: str | None = None,
+                collection: str = "product_catalog", filter_text: str | None = None,
+                page_size: int = 10) -> DataFrame:
+    """One collection's matching points in id order, paged, with cursors."""
+    return reads.scroll_page(_points(spark, data_dir), workspace, collection, filter_text,
+                             page_size)
+
+
+def project_points(spark: SparkSession, data_dir: str, *, with_payload: bool = True,
+                   with_vectors: bool = False) -> DataFrame:
+    """Chosen parts of every current point."""
+    return reads.project_points(_points(spark, data_dir), with_payload, with_vectors)
+
+
+def workspace_scan(spark: SparkSession, data_dir: str, *,
+                   workspace: str | None = None) -> DataFrame:
+    """Current points of one workspace (default: the default workspace)."""
+    return reads.workspace_scan(_points(spark, data_dir), workspace)
+
+
+def retrieve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current point named by each point edit."""
+    return reads.retrieve_points(_edits(spark, data_dir), _points(spark, data_dir))
+
+
+def count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated current points per collection."""
+    return reads.count_estimate(ingest.accepted_rows(_writes(spark, data_dir),
+                                                     _scopes(spark, data_dir)))
+
+
+def count_by_field(spark: SparkSession, data_dir: str, *, key: str = "category") -> DataFrame:
+    """Current points per value of a payload key."""
+    return reads.count_by_field(_points(spark, data_dir), key)
+
+
+def collection_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised scope registry."""
+    return reads.collection_lifecycle(_scopes(spark, data_dir))
+
+
+def collection_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Config and point count of every collection."""
+    return reads.collection_describe(_scopes(spark, data_dir), _points(spark, data_dir))
+
+
+def point_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wire-size audit per collection."""
+    return reads.point_sizes(_points(spark, data_dir))
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points sharing an identical vector within a collection."""
+    return reads.duplicate_vectors(_points(spark, data_dir))
+
+
+def redact_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-safe copy of current payloads."""
+    return reads.redact_payloads(_points(spark, data_dir))
+
+
+# -------------------------------------------------------------- edits
+
+_KEY = ["workspace", "collection", "point_id"]
+
+
+def set_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current points after the ``set_payload`` edits (top-level merge)."""
+    return edits.set_payload(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+def set_payload_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current points after the ``set_payload_nested`` edits (merge at a dotted path)."""
+    return edits.set_payload_nested(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+def overwrite_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current points after the ``overwrite_payload`` edits."""
+    return edits.overwrite_payload(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+def delete_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current points after the ``delete_payload`` edits."""
+    return edits.delete_payload_keys(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+def merge_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current points after the ``merge_metadata`` edits."""
+    return edits.merge_metadata(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+def delete_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current points after the ``delete_metadata_keys`` edits."""
+    return edits.delete_metadata_keys(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+def delete_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the points left after the ``delete_points`` edits."""
+    return edits.delete_by_ids(_points(spark, data_dir), _edits(spark, data_dir)).select(*_KEY)
+
+
+def delete_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the points left after the ``delete_filter`` edits."""
+    return edits.delete_by_filter(_points(spark, data_dir), _edits(spark, data_dir)).select(*_KEY)
+
+
+def edit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata edits that must fail."""
+    return edits.edit_errors(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+def collection_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection state after the whole edit feed in order."""
+    return edits.apply_edit_feed(_points(spark, data_dir), _edits(spark, data_dir))

@@ -25,7 +25,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
+    """Read table ``name`` from ``data_dir``.
+
+    Also makes sure the session's Python workers can import this package,
+    which the Arrow helpers of the jobs need.
+    """
+    from vectorbay.session import ship_package
+
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
