@@ -32,7 +32,8 @@ def global_positions(df: DataFrame, order_cols: list, group_cols: list[str] | No
     No single-task window: rows are range-partitioned on the group and the
     order, numbered inside each range partition, and shifted by the row
     counts of the partitions before them (a table with one row per range
-    partition). The sort keys must order rows uniquely.
+    partition and group; broadcast when its size allows). The sort keys must
+    order rows uniquely.
     """
     from pyspark.sql import Window
 
@@ -45,7 +46,6 @@ def global_positions(df: DataFrame, order_cols: list, group_cols: list[str] | No
     counts = r.groupBy("_b", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = r.join(F.broadcast(offsets), ["_b", *group_cols]) if group_cols else \
-        r.join(F.broadcast(offsets), ["_b"])
+    joined = r.join(sized_broadcast(offsets), ["_b", *group_cols])
     return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("long")).drop(
         "_b", "_local", "_off")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorbay.operators import edits, filters, ingest, reads, search, validation
+from vectorbay.operators import edits, filters, ingest, memory, reads, search, threads, validation
 from vectorbay.sources.tables import read
 
 
@@ -257,3 +257,85 @@ def edit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collection state after the whole edit feed in order."""
     return edits.apply_edit_feed(_points(spark, data_dir), _edits(spark, data_dir))
+
+
+# ------------------------------------------------------------- memory
+
+def _memories(spark, data_dir):
+    return memory.memory_ingest(read(spark, data_dir, "memory_writes"), _scopes(spark, data_dir))
+
+
+def _messages(spark, data_dir):
+    return threads.thread_ingest(read(spark, data_dir, "message_writes"),
+                                 read(spark, data_dir, "threads"))
+
+
+def memory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memories table of every namespace."""
+    return _memories(spark, data_dir)
+
+
+def memory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused memory writes, one reason each."""
+    return memory.memory_quarantine(read(spark, data_dir, "memory_writes"), _scopes(spark, data_dir))
+
+
+def scope_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memories per namespace and metadata kind."""
+    return memory.scope_read(_memories(spark, data_dir))
+
+
+def memory_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts repeated by several memories of a namespace."""
+    return memory.memory_duplicates(_memories(spark, data_dir))
+
+
+def memory_metadata_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory writes using the reserved metadata key."""
+    return memory.memory_metadata_errors(read(spark, data_dir, "memory_writes"))
+
+
+def scope_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of the search requests on memory namespaces."""
+    return memory.scope_search(_requests(spark, data_dir), _memories(spark, data_dir),
+                               _scopes(spark, data_dir))
+
+
+def knn_join(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """The k nearest other memories of every memory."""
+    return memory.knn_join(_memories(spark, data_dir), k)
+
+
+# ------------------------------------------------------------ threads
+
+def thread_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages table of every thread."""
+    return _messages(spark, data_dir)
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused message writes, one reason each."""
+    return threads.message_quarantine(read(spark, data_dir, "message_writes"),
+                                      read(spark, data_dir, "threads"))
+
+
+def thread_history(spark: SparkSession, data_dir: str, *, limit: int = 50,
+                   order: str = "asc") -> DataFrame:
+    """First (or last) ``limit`` messages of every thread."""
+    return threads.thread_history(_messages(spark, data_dir), limit, order)
+
+
+def thread_history_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every thread's whole history with positions."""
+    return threads.thread_history_full(_messages(spark, data_dir))
+
+
+def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and time span of every thread."""
+    return threads.thread_summary(_messages(spark, data_dir), read(spark, data_dir, "threads"))
+
+
+def scope_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All namespaces and threads with their sizes."""
+    return threads.scope_inventory(_scopes(spark, data_dir), read(spark, data_dir, "threads"),
+                                   _memories(spark, data_dir), _messages(spark, data_dir))
