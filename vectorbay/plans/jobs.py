@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorbay.operators import edits, filters, ingest, memory, reads, search, threads, validation
+from vectorbay.operators import (edits, filters, ingest, memory, reads, search, threads, usage,
+                                 validation)
 from vectorbay.sources.tables import read
 
 
@@ -339,3 +340,30 @@ def scope_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All namespaces and threads with their sizes."""
     return threads.scope_inventory(_scopes(spark, data_dir), read(spark, data_dir, "threads"),
                                    _memories(spark, data_dir), _messages(spark, data_dir))
+
+
+# -------------------------------------------------------------- usage
+
+def _log(spark, data_dir):
+    return read(spark, data_dir, "request_log")
+
+
+def daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage ledger per tenant, endpoint and day."""
+    return usage.daily_requests(_log(spark, data_dir))
+
+
+def late_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the request log arrives, per hour."""
+    return usage.late_request_audit(_log(spark, data_dir))
+
+
+def request_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak sliding-minute requests and over-cap windows per tenant and day."""
+    return usage.request_rate_report(_log(spark, data_dir), read(spark, data_dir, "tenants"))
+
+
+def usage_stats(spark: SparkSession, data_dir: str, *, month: str | None = None) -> DataFrame:
+    """Per tenant usage against the plan limits."""
+    return usage.usage_stats(read(spark, data_dir, "tenants"), _scopes(spark, data_dir),
+                             _points(spark, data_dir), _log(spark, data_dir), month)
