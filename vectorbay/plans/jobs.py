@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorbay.operators import (edits, filters, ingest, memory, reads, search, threads, usage,
-                                 validation)
+from vectorbay.operators import (edits, filters, ingest, memory, reads, schema, search, threads,
+                                 usage, validation)
 from vectorbay.sources.tables import read
 
 
@@ -367,3 +367,20 @@ def usage_stats(spark: SparkSession, data_dir: str, *, month: str | None = None)
     """Per tenant usage against the plan limits."""
     return usage.usage_stats(read(spark, data_dir, "tenants"), _scopes(spark, data_dir),
                              _points(spark, data_dir), _log(spark, data_dir), month)
+
+
+# ------------------------------------------------------------- schema
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence and type shares of every payload path per collection."""
+    return schema.schema_profile(_points(spark, data_dir))
+
+
+def schema_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested payload schema per collection."""
+    return schema.schema_suggest(schema.schema_profile(_points(spark, data_dir)))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared schemas against the data they hold."""
+    return schema.schema_drift(_points(spark, data_dir), _scopes(spark, data_dir))
