@@ -102,11 +102,17 @@ def ranked(hits: DataFrame, id_col: str, bound: int, part: list[str] | None = No
     return hits.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(bound))
 
 
-def search(reqs: DataFrame, cands: DataFrame, *, scope_col: str, id_col: str,
-           use_filter: bool = True, use_threshold: bool = True, use_offset: bool = True) -> DataFrame:
-    """Ranked hits: request columns, candidate columns, ``score`` and ``rank`` from 1."""
+def search(reqs: DataFrame, cands: DataFrame | None, *, scope_col: str, id_col: str,
+           use_filter: bool = True, use_threshold: bool = True, use_offset: bool = True,
+           pairs: DataFrame | None = None) -> DataFrame:
+    """Ranked hits: request columns, candidate columns, ``score`` and ``rank`` from 1.
+
+    ``pairs`` replaces the (request, candidate) pairing when a caller has
+    already narrowed the candidates of each request, as an index does.
+    """
     bound = max_int(reqs, (F.col("skip_n") if use_offset else F.lit(0)) + F.col("top_k"))
-    pairs = pair_candidates(reqs, cands, scope_col)
+    if pairs is None:
+        pairs = pair_candidates(reqs, cands, scope_col)
     if use_filter:
         pairs = pairs.where(filters.passes(F.col("f_conds"), F.col("pm")))
     hits = score_pairs(pairs)

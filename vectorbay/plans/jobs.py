@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorbay.operators import (edits, filters, ingest, memory, reads, schema, search, threads,
-                                 usage, validation)
+from vectorbay.operators import (approximate, edits, filters, ingest, memory, reads, schema, search,
+                                 threads, usage, validation)
 from vectorbay.sources.tables import read
 
 
@@ -384,3 +384,28 @@ def schema_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared schemas against the data they hold."""
     return schema.schema_drift(_points(spark, data_dir), _scopes(spark, data_dir))
+
+
+# -------------------------------------------------------- approximate
+
+def ivf_index_build(spark: SparkSession, data_dir: str, *, cells: int = 16) -> DataFrame:
+    """Cell and centroid of every current point."""
+    return approximate.ivf_index_build(_points(spark, data_dir), cells)
+
+
+def search_approximate(spark: SparkSession, data_dir: str, *, cells: int = 16) -> DataFrame:
+    """Hits of the inexact requests from the IVF index."""
+    return approximate.search_approximate(_requests(spark, data_dir), _points(spark, data_dir),
+                                          _scopes(spark, data_dir), cells)
+
+
+def search_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of the oversampling requests from byte-code shortlists."""
+    return approximate.search_quantized(_requests(spark, data_dir), _points(spark, data_dir),
+                                        _scopes(spark, data_dir))
+
+
+def search_recall(spark: SparkSession, data_dir: str, *, cells: int = 16) -> DataFrame:
+    """Recall of both approximate methods per inexact request."""
+    return approximate.search_recall(_requests(spark, data_dir), _points(spark, data_dir),
+                                     _scopes(spark, data_dir), cells)

@@ -82,6 +82,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def reliable_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder for ``DataFrame.checkpoint``, set up for this session.
+
+    Uses ``spark.checkpoint.dir``; only a session that names none (a local
+    one) gets a new local folder.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        return checkpoint_dir(spark, tempfile.mkdtemp(prefix="vectorbay-checkpoints-"))
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
 def scratch_subdir(base: str, name: str) -> str:
     """A named folder under ``base`` for one job's checkpoint or output."""
     return os.path.join(base, name)
