@@ -266,9 +266,9 @@ def _memories(spark, data_dir):
     return memory.memory_ingest(read(spark, data_dir, "memory_writes"), _scopes(spark, data_dir))
 
 
-def _messages(spark, data_dir):
+def _messages(spark, data_dir, fill_ts=False):
     return threads.thread_ingest(read(spark, data_dir, "message_writes"),
-                                 read(spark, data_dir, "threads"))
+                                 read(spark, data_dir, "threads"), fill_ts=fill_ts)
 
 
 def memory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def knn_join(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
 
 def thread_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages table of every thread."""
-    return _messages(spark, data_dir)
+    return _messages(spark, data_dir, fill_ts=True)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
