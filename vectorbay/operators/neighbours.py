@@ -50,12 +50,17 @@ def _cosine_matrix(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     return s
 
 
+def _no_hits() -> pd.DataFrame:
+    return pd.DataFrame({"_g": pd.Series([], dtype="int64"), "_id": pd.Series([], dtype=object),
+                         "_nb": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
+
+
 def _block_top(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_role"] == 0]
         c = pdf[pdf["_role"] == 1]
         if q.empty or c.empty:
-            return pd.DataFrame({f.name: [] for f in _HIT_SCHEMA.fields})
+            return _no_hits()
         qv = np.stack([np.asarray(v, dtype=np.float64) for v in q["_vec"]])
         cv = np.stack([np.asarray(v, dtype=np.float64) for v in c["_vec"]])
         s = _cosine_matrix(qv, cv)
@@ -78,7 +83,7 @@ def _block_top(k: int):
             out_c.append(c_ids[idx])
             out_s.append(row[idx])
         if not out_q:
-            return pd.DataFrame({f.name: [] for f in _HIT_SCHEMA.fields})
+            return _no_hits()
         return pd.DataFrame({
             "_g": np.int64(pdf["_g"].iloc[0]),
             "_id": np.concatenate(out_q),
