@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorbay.operators import (approximate, edits, filters, ingest, memory, reads, schema, search,
-                                 threads, usage, validation)
+from vectorbay.operators import (approximate, edits, export, filters, ingest, memory, reads, schema,
+                                 search, threads, usage, validation)
 from vectorbay.sources.tables import read
 
 
@@ -409,3 +409,11 @@ def search_recall(spark: SparkSession, data_dir: str, *, cells: int = 16) -> Dat
     """Recall of both approximate methods per inexact request."""
     return approximate.search_recall(_requests(spark, data_dir), _points(spark, data_dir),
                                      _scopes(spark, data_dir), cells)
+
+
+# ------------------------------------------------------------- export
+
+def export_batches(spark: SparkSession, data_dir: str, *,
+                   target_bytes: int = export.TARGET_BYTES) -> DataFrame:
+    """Upload batch of every current point, packed greedily by size in id order."""
+    return export.export_batches(_points(spark, data_dir), target_bytes)
