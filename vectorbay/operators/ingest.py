@@ -199,7 +199,8 @@ def current_points(accepted: DataFrame) -> DataFrame:
                            "batch_id", "pos", "written_at")
     latest = latest_per_point(slim, ["workspace", "collection"], ["batch_id", "pos"])
     return latest.select("workspace", "collection", F.col("cid").alias("point_id"),
-                         "vector", "payload", "batch_id", "pos", "written_at")
+                         "vector", "payload", "batch_id", "pos",
+                         F.col("written_at").cast("timestamp").alias("written_at"))
 
 
 def collection_upsert(writes: DataFrame, scopes: DataFrame) -> DataFrame:
