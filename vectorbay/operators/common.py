@@ -30,22 +30,32 @@ def global_positions(df: DataFrame, order_cols: list, group_cols: list[str] | No
     """Add a 0-based ``out`` position in ``order_cols`` order (within ``group_cols``).
 
     No single-task window: rows are range-partitioned on the group and the
-    order, numbered inside each range partition, and shifted by the row
-    counts of the partitions before them (a table with one row per range
-    partition and group; broadcast when its size allows). The sort keys must
-    order rows uniquely.
+    order and sorted inside each range partition, so a row's rank inside its
+    partition is its ``monotonically_increasing_id`` offset. A small table
+    with one row per (range partition, group) holds each group's row count
+    and first id there; a running sum over it gives the rows of the group
+    in earlier partitions. Only the one range shuffle touches the data; the
+    per-partition table is broadcast when its size allows. Group values
+    compare null-safe. The sort keys must order rows uniquely.
     """
     from pyspark.sql import Window
 
     group_cols = group_cols or []
     keys = [F.col(c) for c in group_cols] + list(order_cols)
     n_parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(n_parts, *keys).withColumn("_b", F.spark_partition_id())
-    r = r.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_b").orderBy(*keys)) - 1)
-    counts = r.groupBy("_b", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    r = (df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+         .withColumn("_b", F.spark_partition_id())
+         .withColumn("_i", F.monotonically_increasing_id()))
+    stats = r.groupBy("_b", *group_cols).agg(F.count(F.lit(1)).alias("_n"),
+                                             F.min("_i").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = r.join(sized_broadcast(offsets), ["_b", *group_cols])
-    return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("long")).drop(
-        "_b", "_local", "_off")
+    offsets = stats.select(F.col("_b").alias("_ob"),
+                           *[F.col(c).alias(f"_og_{c}") for c in group_cols], "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    cond = F.col("_b") == F.col("_ob")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_og_{c}"))
+    joined = r.join(sized_broadcast(offsets), cond)
+    pos = (F.col("_off") + F.col("_i") - F.col("_first")).cast("long")
+    return joined.withColumn(out, pos).drop("_b", "_i", "_ob", "_first", "_off",
+                                            *[f"_og_{c}" for c in group_cols])
