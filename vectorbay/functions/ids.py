@@ -27,13 +27,16 @@ UUID_TOKEN = f'^"(?:{_CORE}|\\{{{_CORE}\\}}|[uU][rR][nN]:[uU][uU][iI][dD]:{_CORE
 INT_TOKEN = "^(?:0|[1-9][0-9]*)$"
 
 
-def id_kind(raw: Column) -> Column:
-    """``integer``, ``uuid`` or ``invalid`` for a raw id token (null counts as invalid)."""
+def _is_int_token(raw: Column) -> Column:
     digits = F.length(raw)
-    is_int = raw.rlike(INT_TOKEN) & (
+    return raw.rlike(INT_TOKEN) & (
         (digits < 16) | ((digits == 16) & (raw <= F.lit(str(MAX_INT_ID)))))
+
+
+def id_kind(raw: Column) -> Column:
+    """``integer``, ``uuid`` or ``invalid`` for a raw id token (null counts as invalid)."""
     return (F.when(raw.isNull(), F.lit("invalid"))
-            .when(is_int, F.lit("integer"))
+            .when(_is_int_token(raw), F.lit("integer"))
             .when(raw.rlike(UUID_TOKEN), F.lit("uuid"))
             .otherwise(F.lit("invalid")))
 
@@ -49,9 +52,8 @@ def _uuid_canonical(raw: Column) -> Column:
 
 def canonical_id(raw: Column) -> Column:
     """Canonical spelling of a raw id token, or null when it is invalid."""
-    kind = id_kind(raw)
-    return (F.when(kind == "integer", raw)
-            .when(kind == "uuid", _uuid_canonical(raw)))
+    return (F.when(_is_int_token(raw), raw)
+            .when(raw.rlike(UUID_TOKEN), _uuid_canonical(raw)))
 
 
 def id_is_uuid(canonical: Column) -> Column:
