@@ -43,16 +43,25 @@ def _paths_udf(s: pd.Series) -> pd.Series:
     return s.map(_paths_one)
 
 
-def payload_paths(col: Column) -> Column:
+@F.pandas_udf(PATHS_TYPE)
+def _guarded_paths_udf(s: pd.Series, guard: pd.Series) -> pd.Series:
+    return pd.Series([_paths_one(t) if g is not None else None for t, g in zip(s, guard)],
+                     index=s.index, dtype=object)
+
+
+def payload_paths(col: Column, guard: Column | None = None) -> Column:
     """All paths of a JSON object as ``array<struct<path, type, json, text, elems>>``.
 
     ``json`` is the compact JSON text of the value, ``text`` the plain value
     of a string (null for other types) and ``elems`` the type and JSON text
     of each element of an array.
 
-    Null when the text is null, is not JSON or is not an object.
+    Null when the text is null, is not JSON or is not an object, and, when
+    ``guard`` is given, where the guard is null. A guard taken from the other
+    side of a join keeps the parse above that join, so only joined rows are
+    parsed.
     """
-    return _paths_udf(col)
+    return _paths_udf(col) if guard is None else _guarded_paths_udf(col, guard)
 
 
 def paths_map(paths: Column) -> Column:

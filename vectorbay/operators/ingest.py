@@ -145,9 +145,14 @@ def violations(payload: Column, paths: Column, fields: Column) -> Column:
 
 
 def with_violations(rows: DataFrame) -> DataFrame:
-    """Add ``violations`` to rows that carry ``payload`` and ``payload_schema``."""
+    """Add ``violations`` to rows that carry ``payload`` and ``payload_schema``.
+
+    The payload is parsed only where a schema is declared; the schema, which
+    comes from the registry join, guards the parse so that it runs after the
+    join on the rows that need it.
+    """
     return (rows.withColumn("_fields", pl.schema_fields(F.col("payload_schema")))
-            .withColumn("_paths", pl.payload_paths(F.col("payload")))
+            .withColumn("_paths", pl.payload_paths(F.col("payload"), F.col("payload_schema")))
             .withColumn("violations", violations(F.col("payload"), F.col("_paths"), F.col("_fields")))
             .drop("_fields", "_paths"))
 
