@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from vectorbay.functions import ids, vectors
 from vectorbay.functions import payload as pl
 from vectorbay.operators import filters, search
-from vectorbay.operators.common import global_positions
+from vectorbay.operators.common import global_positions, sized_broadcast
 
 # Characters a collection name may not hold: / \ : * ? " < > | and NUL.
 RESERVED_NAME_CHARS = ["/", "\\", ":", "*", "?", '"', "<", ">", "|", "\u0000"]
@@ -203,13 +203,24 @@ def point_sizes(points: DataFrame) -> DataFrame:
 
 
 def duplicate_vectors(points: DataFrame) -> DataFrame:
-    """Points whose vector equals another point's in the same collection, with group facts."""
-    w = Window.partitionBy("workspace", "collection", "vector")
+    """Points whose vector equals another point's in the same collection, with group facts.
+
+    Group size and first id come from one aggregate per (collection, vector)
+    with partial aggregation, so a vector shared by a large share of the
+    points never meets in one task; only groups of two or more are joined
+    back to the points (broadcast when their number allows).
+    """
     p = points.select("workspace", "collection", "point_id", "vector")
-    p = p.withColumn("group_size", F.count(F.lit(1)).over(w)).withColumn(
-        "first_id", F.min_by(F.col("point_id"), ids.id_sort_key(F.col("point_id"))).over(w))
-    return p.where(F.col("group_size") > 1).select(
-        "workspace", "collection", "point_id", "group_size", "first_id")
+    groups = p.groupBy("workspace", "collection", "vector").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.min_by(F.col("point_id"), ids.id_sort_key(F.col("point_id"))).alias("first_id"))
+    groups = groups.where(F.col("group_size") > 1).select(
+        F.col("workspace").alias("_ws"), F.col("collection").alias("_coll"),
+        F.col("vector").alias("_v"), "group_size", "first_id")
+    g = sized_broadcast(groups)
+    j = p.join(g, p["workspace"].eqNullSafe(g["_ws"]) & (p["collection"] == g["_coll"])
+               & (p["vector"] == g["_v"]))
+    return j.select("workspace", "collection", "point_id", "group_size", "first_id")
 
 
 def redact_payloads(points: DataFrame) -> DataFrame:
