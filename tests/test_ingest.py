@@ -124,7 +124,8 @@ def vector_ok(vec, dim):
             and all(x is not None and math.isfinite(x) for x in vec))
 
 
-def expected_state(writes, scopes):
+def accepted(writes, scopes):
+    """Distinct accepted rows with their canonical id, and the write ids breaking a schema."""
     reg = registry(scopes)
     rows = list({r["write_id"]: r for r in writes}.values())
     violating, refused = set(), set()
@@ -137,13 +138,21 @@ def expected_state(writes, scopes):
             violating.add(r["write_id"])
             if (s["enforcement"] or "off") == "strict":
                 refused.add(r["batch_id"])
-    latest = {}
+    ok = []
     for r in rows:
         s = reg.get((ws(r["workspace"]), r["collection"]))
         cid = canonical(r["point_id"])
         if (s is None or cid is None or not vector_ok(r["vector"], s["dimension"])
                 or not payload_object(r["payload"])[0] or r["batch_id"] in refused):
             continue
+        ok.append((cid, r))
+    return ok, violating
+
+
+def expected_state(writes, scopes):
+    ok, violating = accepted(writes, scopes)
+    latest = {}
+    for cid, r in ok:
         key = (ws(r["workspace"]), r["collection"], cid)
         if key not in latest or (r["batch_id"], r["pos"]) > (latest[key]["batch_id"], latest[key]["pos"]):
             latest[key] = r
@@ -195,3 +204,23 @@ def test_canonical_ids_match_python(tables):
     assert set(got) == {r["point_id"] for r in wrows}
     for raw, c in got.items():
         assert c == canonical(raw), raw
+
+
+def test_growth_matches_python(tables):
+    w, s, wrows, srows = tables
+    ok, _ = accepted(wrows, srows)
+    first = {}
+    for cid, r in ok:
+        key = (ws(r["workspace"]), r["collection"], cid)
+        if key not in first or (r["batch_id"], r["pos"]) < (first[key]["batch_id"], first[key]["pos"]):
+            first[key] = r
+    want = {}
+    for cid, r in ok:
+        day = r["written_at"].date()
+        k = (ws(r["workspace"]), r["collection"], day)
+        n, rw = want.get(k, (0, 0))
+        is_first = first[(ws(r["workspace"]), r["collection"], cid)] is r
+        want[k] = (n + 1, rw) if is_first else (n, rw + 1)
+    got = {(ws(x["workspace"]), x["collection"], x["day"]): (x["new_points"], x["rewrites"])
+           for x in ingest.collection_growth(w, s).collect()}
+    assert got == want

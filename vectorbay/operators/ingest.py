@@ -232,12 +232,24 @@ def upsert_report(writes: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def collection_growth(writes: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Daily first writes and rewrites of points, over accepted rows."""
-    a = accepted_rows(writes, scopes).dropDuplicates(["write_id"])
-    w = Window.partitionBy("workspace", "collection", "cid")
-    is_first = F.struct("batch_id", "pos") == F.min(F.struct("batch_id", "pos")).over(w)
-    return (a.select("workspace", "collection", F.to_date("written_at").alias("day"),
-                     is_first.alias("is_first"))
-            .groupBy("workspace", "collection", "day")
-            .agg(F.count_if("is_first").alias("new_points"),
-                 F.count_if(~F.col("is_first")).alias("rewrites")))
+    """Daily first writes and rewrites of points, over accepted rows.
+
+    Two aggregates with partial aggregation: the day of each point's first
+    write (by batch_id, pos), counted per day, and all rows per day; the
+    rewrites are the difference. A point written very many times never has
+    its rows meet in one task.
+    """
+    a = accepted_rows(writes, scopes).dropDuplicates(["write_id"]).select(
+        "workspace", "collection", "cid", "batch_id", "pos", F.to_date("written_at").alias("day"))
+    firsts = (a.groupBy("workspace", "collection", "cid")
+              .agg(F.min_by("day", F.struct("batch_id", "pos")).alias("day"))
+              .groupBy("workspace", "collection", "day")
+              .agg(F.count(F.lit(1)).alias("new_points")))
+    rows = a.groupBy("workspace", "collection", "day").agg(F.count(F.lit(1)).alias("_rows"))
+    f = firsts.select(F.col("workspace").alias("_ws"), F.col("collection").alias("_coll"),
+                      F.col("day").alias("_day"), "new_points")
+    j = rows.join(f, rows["workspace"].eqNullSafe(f["_ws"]) & (rows["collection"] == f["_coll"])
+                  & rows["day"].eqNullSafe(f["_day"]), "left")
+    new = F.coalesce(F.col("new_points"), F.lit(0).cast("long"))
+    return j.select("workspace", "collection", "day", new.alias("new_points"),
+                    (F.col("_rows") - new).alias("rewrites"))
