@@ -39,9 +39,14 @@ def with_parsed_filter(df: DataFrame, filter_col: str = "filter", prefix: str =
             .drop(tmp))
 
 
-def with_paths_map(points: DataFrame, payload_col: str = "payload", out: str = "pm") -> DataFrame:
-    """Add a ``map<path, struct<type, json, elems>>`` of the payload (empty for null)."""
-    return (points.withColumn("_paths", pl.payload_paths(F.col(payload_col)))
+def with_paths_map(points: DataFrame, payload_col: str = "payload", out: str = "pm",
+                   guard: Column | None = None) -> DataFrame:
+    """Add a ``map<path, struct<type, json, elems>>`` of the payload (empty for null).
+
+    With ``guard``, only rows where the guard is non-null are parsed; the
+    others get an empty map.
+    """
+    return (points.withColumn("_paths", pl.payload_paths(F.col(payload_col), guard))
             .withColumn(out, pl.paths_map(F.coalesce(F.col("_paths"), F.array().cast(pl.PATHS_TYPE))))
             .drop("_paths"))
 

@@ -124,15 +124,30 @@ def search(reqs: DataFrame, cands: DataFrame | None, *, scope_col: str, id_col:
             .withColumn("rank", (F.col("_rn") - skip).cast("int")))
 
 
-def point_candidates(points: DataFrame) -> DataFrame:
-    """Current points with the payload map used by filters."""
-    return filters.with_paths_map(points)
+def point_candidates(points: DataFrame, reqs: DataFrame | None = None,
+                     scope_col: str = "collection") -> DataFrame:
+    """Current points with the payload map used by filters.
+
+    Given the requests, only points of scopes that some request filters are
+    parsed, once per point; the other points get an empty map, which every
+    filter-free request passes. The scope list is one row per filtered
+    scope and is broadcast after a size check.
+    """
+    if reqs is None:
+        return filters.with_paths_map(points)
+    need = (reqs.where(F.size("f_conds") > 0)
+            .select(F.col("q_workspace").alias("_nws"), F.col("q_scope").alias("_nsc")).distinct()
+            .withColumn("_need", F.lit(True)))
+    need = sized_broadcast(need)
+    p = points.join(need, points["workspace"].eqNullSafe(need["_nws"])
+                    & (points[scope_col] == need["_nsc"]), "left")
+    return filters.with_paths_map(p, guard=F.col("_need")).drop("_nws", "_nsc", "_need")
 
 
 def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
     """Hits of every exact request on a collection: rank, point id, score and optional payload."""
     reqs = answerable(requests, scopes, "collection", exact=True)
-    hits = search(reqs, point_candidates(points), scope_col="collection", id_col="point_id")
+    hits = search(reqs, point_candidates(points, reqs), scope_col="collection", id_col="point_id")
     return hits.select("query_id", "rank", "point_id", "score",
                        F.when(F.col("with_payload"), F.col("payload")).alias("payload"))
 
@@ -140,7 +155,7 @@ def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> D
 def search_metrics(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
     """The top-k hits of each exact request, each with its score under all four metrics."""
     reqs = answerable(requests, scopes, "collection", exact=True)
-    hits = search(reqs, point_candidates(points), scope_col="collection", id_col="point_id",
+    hits = search(reqs, point_candidates(points, reqs), scope_col="collection", id_col="point_id",
                   use_threshold=False, use_offset=False)
     v, q = F.col("vector"), F.col("q_vector")
     return hits.select("query_id", "point_id",
