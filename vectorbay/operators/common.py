@@ -19,6 +19,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_if(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when a known bound on its row count is within ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def count_and_max(df: DataFrame, expr, default: int = 0) -> tuple[int, int]:
+    """Row count of ``df`` and the maximum of an integer expression, in one aggregate."""
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.max(expr).alias("m")).collect()[0]
+    return int(r["n"]), default if r["m"] is None else int(r["m"])
+
+
 def max_int(df: DataFrame, expr, default: int = 0) -> int:
     """The maximum of an integer expression over ``df`` as a Python int."""
     v = df.agg(F.max(expr).alias("m")).collect()[0]["m"]

@@ -54,7 +54,9 @@ def request_filters(requests: DataFrame, scopes: DataFrame) -> DataFrame:
 def filter_points(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
     """(request, matching point) pairs for every request with a usable filter."""
     reqs = request_filters(requests, scopes)
-    pairs = search.pair_candidates(reqs, search.point_candidates(points, reqs), "collection")
+    n = reqs.count()
+    pairs = search.pair_candidates(reqs, search.point_candidates(points, reqs, n_reqs=n),
+                                   "collection", n)
     return pairs.where(filters.passes(F.col("f_conds"), F.col("pm"))).select("query_id", "point_id")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vectorbay.functions import ids, vectors
 from vectorbay.operators import filters
-from vectorbay.operators.common import max_int, sized_broadcast
+from vectorbay.operators.common import broadcast_if, count_and_max, sized_broadcast
 
 
 def scope_registry(scopes: DataFrame) -> DataFrame:
@@ -75,9 +75,13 @@ def answerable(requests: DataFrame, scopes: DataFrame, kind: str,
         "with_payload", "with_vectors", "metric", "f_conds", "nprobe", "oversampling")
 
 
-def pair_candidates(reqs: DataFrame, cands: DataFrame, scope_col: str) -> DataFrame:
-    """Join requests to the candidates of their scope (request side broadcast after a size check)."""
-    r = sized_broadcast(reqs)
+def pair_candidates(reqs: DataFrame, cands: DataFrame, scope_col: str,
+                    n_reqs: int | None = None) -> DataFrame:
+    """Join requests to the candidates of their scope (request side broadcast after a size check).
+
+    ``n_reqs``, the request count when already known, saves the count.
+    """
+    r = sized_broadcast(reqs) if n_reqs is None else broadcast_if(reqs, n_reqs)
     return r.join(cands, r["q_workspace"].eqNullSafe(cands["workspace"])
                   & (r["q_scope"] == cands[scope_col]))
 
@@ -102,17 +106,23 @@ def ranked(hits: DataFrame, id_col: str, bound: int, part: list[str] | None = No
     return hits.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(bound))
 
 
+def request_stats(reqs: DataFrame, use_offset: bool = True) -> tuple[int, int]:
+    """Number of requests and the largest skip + top_k (top_k alone without offsets)."""
+    return count_and_max(reqs, (F.col("skip_n") if use_offset else F.lit(0)) + F.col("top_k"))
+
+
 def search(reqs: DataFrame, cands: DataFrame | None, *, scope_col: str, id_col: str,
            use_filter: bool = True, use_threshold: bool = True, use_offset: bool = True,
-           pairs: DataFrame | None = None) -> DataFrame:
+           pairs: DataFrame | None = None, stats: tuple[int, int] | None = None) -> DataFrame:
     """Ranked hits: request columns, candidate columns, ``score`` and ``rank`` from 1.
 
     ``pairs`` replaces the (request, candidate) pairing when a caller has
     already narrowed the candidates of each request, as an index does.
+    ``stats`` is :func:`request_stats` of ``reqs`` when the caller has it.
     """
-    bound = max_int(reqs, (F.col("skip_n") if use_offset else F.lit(0)) + F.col("top_k"))
+    n_reqs, bound = stats if stats is not None else request_stats(reqs, use_offset)
     if pairs is None:
-        pairs = pair_candidates(reqs, cands, scope_col)
+        pairs = pair_candidates(reqs, cands, scope_col, n_reqs)
     if use_filter:
         pairs = pairs.where(filters.passes(F.col("f_conds"), F.col("pm")))
     hits = score_pairs(pairs)
@@ -125,7 +135,7 @@ def search(reqs: DataFrame, cands: DataFrame | None, *, scope_col: str, id_col:
 
 
 def point_candidates(points: DataFrame, reqs: DataFrame | None = None,
-                     scope_col: str = "collection") -> DataFrame:
+                     scope_col: str = "collection", n_reqs: int | None = None) -> DataFrame:
     """Current points with the payload map used by filters.
 
     Given the requests, only points of scopes that some request filters are
@@ -138,7 +148,7 @@ def point_candidates(points: DataFrame, reqs: DataFrame | None = None,
     need = (reqs.where(F.size("f_conds") > 0)
             .select(F.col("q_workspace").alias("_nws"), F.col("q_scope").alias("_nsc")).distinct()
             .withColumn("_need", F.lit(True)))
-    need = sized_broadcast(need)
+    need = sized_broadcast(need) if n_reqs is None else broadcast_if(need, n_reqs)
     p = points.join(need, points["workspace"].eqNullSafe(need["_nws"])
                     & (points[scope_col] == need["_nsc"]), "left")
     return filters.with_paths_map(p, guard=F.col("_need")).drop("_nws", "_nsc", "_need")
@@ -147,7 +157,9 @@ def point_candidates(points: DataFrame, reqs: DataFrame | None = None,
 def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
     """Hits of every exact request on a collection: rank, point id, score and optional payload."""
     reqs = answerable(requests, scopes, "collection", exact=True)
-    hits = search(reqs, point_candidates(points, reqs), scope_col="collection", id_col="point_id")
+    stats = request_stats(reqs)
+    hits = search(reqs, point_candidates(points, reqs, n_reqs=stats[0]), scope_col="collection",
+                  id_col="point_id", stats=stats)
     return hits.select("query_id", "rank", "point_id", "score",
                        F.when(F.col("with_payload"), F.col("payload")).alias("payload"))
 
@@ -155,8 +167,9 @@ def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> D
 def search_metrics(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
     """The top-k hits of each exact request, each with its score under all four metrics."""
     reqs = answerable(requests, scopes, "collection", exact=True)
-    hits = search(reqs, point_candidates(points, reqs), scope_col="collection", id_col="point_id",
-                  use_threshold=False, use_offset=False)
+    stats = request_stats(reqs, use_offset=False)
+    hits = search(reqs, point_candidates(points, reqs, n_reqs=stats[0]), scope_col="collection",
+                  id_col="point_id", use_threshold=False, use_offset=False, stats=stats)
     v, q = F.col("vector"), F.col("q_vector")
     return hits.select("query_id", "point_id",
                        vectors.cosine(v, q).alias("cosine"), vectors.dot(v, q).alias("dot"),
