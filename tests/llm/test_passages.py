@@ -62,7 +62,7 @@ def test_repeated_passages_match_brute_force(spark):
 
 
 def test_hot_anchors_are_split_without_loss(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "HOT_DOCUMENTS", 5)
+    monkeypatch.setattr(substrings, "HOT_TEXTS", 5)
     monkeypatch.setattr(substrings, "SHARD_WORDS", 50)
     check_repeats(spark, corpus(random.Random(3), 120, ["a", "b", "c", "d"]), 6)
 

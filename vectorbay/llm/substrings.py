@@ -12,20 +12,21 @@ window which document held it first.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorbay.llm.automata import SuffixAutomaton
-from vectorbay.llm.schemas import extended
 
 ANCHOR_WORDS = 5  # words in a hashed group
 SHARD_WORDS = 20_000  # reference text in one automaton, unless one anchor has more
-HOT_DOCUMENTS = 256  # an anchor in more documents than this is split by whole windows
+HOT_TEXTS = 4096  # an anchor in more texts than this is split by whole windows
 
 
 def words(text: str | None) -> list[bytes]:
@@ -104,83 +105,116 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     words. Rows without a doc_id keep theirs and remove nobody else's;
     repeated rows are equal and don't remove each other's. Columns of these
     names are replaced.
-    """
-    docs = docs.drop("n_words", "n_removed", "kept_text")
-    columns = docs.columns
-    keyed = (docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)))
-             .withColumn("_text", F.xxhash64("text")))  # the two tell rows apart, without nulls
 
-    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Copies are merged first: each different text is searched once, for its
+    first document; a later document with the same text loses every window.
+    """
+    docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    owned = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    places = owned.select("_text", "text").mapInArrow(_anchor_rows(window), "_text bigint, anchor bigint")
+    shared = (places.groupBy("anchor").agg(F.min("_text").alias("low"), F.max("_text").alias("high"),
+                                           F.count("*").alias("n"))
+              .where("low < high").select("anchor", (F.col("n") > HOT_TEXTS).alias("hot")))
+    wanted = places.join(shared, "anchor").groupBy("_text").agg(
+        F.collect_set(F.when(~F.col("hot"), F.col("anchor"))).alias("some"),
+        F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("many"))
+
+    texts = docs.groupBy("_text").agg(F.min("doc_id").cast("bigint").alias("first_id"), F.first("text").alias("text"))
+    runs = (texts.join(wanted, "_text", "left").where("some is not null").select("_text", "first_id", "text", "some", "many")
+            .mapInArrow(_run_rows(window), "_text bigint, first_id bigint, anchor bigint, start bigint, run binary"))
+    references = (runs.groupBy("anchor", "run").agg(F.min("first_id").alias("first"), F.max("first_id").alias("last"))
+                  .repartition("anchor").sortWithinPartitions("anchor"))
+    holders = references.mapInArrow(_holders(window), "anchor bigint, content bigint, firsts array<bigint>")
+    repeats = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("first_id"), F.col("start") + i)),
+                       lambda at: at.isNotNull())
+    covered = (runs.select("_text", "first_id", "anchor", F.xxhash64("run").alias("content"), "start")
+               .join(holders, ["anchor", "content"]).select("_text", repeats.alias("at"))
+               .where(F.size("at") > 0).groupBy("_text").agg(F.flatten(F.collect_list("at")).alias("repeats")))
+    done = (texts.join(covered, "_text", "left").select("_text", "first_id", "text", "repeats")
+            .mapInArrow(_kept_rows(window), "_text bigint, first_id bigint, n_words bigint, n_removed bigint, kept string,"
+                                            " whole string"))
+
+    joined = docs.join(done, "_text")
+    alone, first = F.col("doc_id").isNull(), F.col("doc_id") == F.col("first_id")
+    copied = F.col("n_words") >= window  # in a later copy every window repeats
+    return joined.select(
+        *[c for c in docs.columns if c != "_text"], "n_words",
+        F.when(alone, F.lit(0)).when(first, F.col("n_removed")).when(copied, F.col("n_words")).otherwise(F.lit(0))
+        .cast("bigint").alias("n_removed"),
+        F.when(alone, F.coalesce("whole", "kept")).when(first, F.col("kept")).when(copied, F.lit(""))
+        .otherwise(F.col("kept")).alias("kept_text"))
+
+
+def _anchor_rows(window: int):
+    """(text hash, anchor) for every different anchor of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [np.unique(anchors(words(t.as_py()), window)) for t in b.column(2)]
-            counts = [len(f) for f in found]
+            found = [np.unique(anchors(words(t.as_py()), window)) for t in b.column(1)]
+            keys = np.repeat(b.column(0).to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(b.column(i).to_numpy(), counts)) for i in (0, 1)]
-                + [pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["_id", "_text", "anchor"])
-
-    places = (keyed.where(F.col("doc_id").isNotNull()).select("_id", "_text", "text")
-              .mapInArrow(find_anchors, "_id bigint, _text bigint, anchor bigint"))
-    shared = (places.groupBy("anchor").agg(F.min("_id").alias("low"), F.max("_id").alias("high"), F.count("*").alias("n"))
-              .where("low < high").select("anchor", (F.col("n") > HOT_DOCUMENTS).alias("hot")))
-    wanted = places.join(shared, "anchor").groupBy("_id", "_text").agg(
-        F.collect_set(F.when(~F.col("hot"), F.col("anchor"))).alias("_some"),
-        F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("_hot"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                [pa.array(keys), pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["_text", "anchor"])
+    return run
+
+
+def _run_rows(window: int):
+    """The runs of every text around its shared anchors."""
+    names = ["_text", "first_id", "anchor", "start", "run"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for i in range(len(b)):
-                some, many = (b.column(c)[i].values.to_numpy() for c in ("_some", "_hot"))
-                rows = list(segments(words(b.column("text")[i].as_py()), window, some, many))
+            columns: list[list] = [[], [], [], [], []]
+            for text_hash, first, text, some, many in zip(*b.columns):
+                rows = list(segments(words(text.as_py()), window, some.values.to_numpy(), many.values.to_numpy()))
                 if rows:
-                    anchor, start, run = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([b.column(c)[i].as_py()] * len(rows), pa.int64()) for c in ("_id", "_text")]
-                        + [pa.array(anchor, pa.int64()), pa.array(start, pa.int64()), pa.array(run, pa.binary())],
-                        ["_id", "_text", "anchor", "start", "run"])
-
-    # All columns stay, so that this join and the last one share one shuffle of the documents.
-    runs = (keyed.join(wanted, ["_id", "_text"], "left").where("_some is not null")
-            .mapInArrow(cut, "_id bigint, _text bigint, anchor bigint, start bigint, run binary"))
-    references = (runs.groupBy("anchor", "run").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
-                  .repartition("anchor").sortWithinPartitions("anchor"))
-    holders = (references.mapInArrow(_holders(window), "anchor bigint, run binary, last bigint, firsts array<bigint>")
-               .where(F.exists("firsts", lambda f: f < F.col("last")))
-               .select("anchor", F.xxhash64("run").alias("content"), "firsts"))
-    repeats = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("_id"), F.col("start") + i)),
-                       lambda at: at.isNotNull())
-    covered = (runs.select("_id", "_text", "anchor", F.xxhash64("run").alias("content"), "start")
-               .join(holders, ["anchor", "content"]).select("_id", "_text", repeats.alias("at"))
-               .where(F.size("at") > 0).groupBy("_id", "_text").agg(F.flatten(F.collect_list("at")).alias("_repeats")))
+                    for column, values in zip(columns, ([text_hash.as_py()] * len(rows), [first.as_py()] * len(rows),
+                                                        *zip(*rows))):
+                        column.extend(values)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])], names)
+    return run
+
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _kept_rows(window: int):
+    """Counts and kept words of every text, as its first document has them.
+
+    ``whole`` holds all words where some are removed, for rows without an id.
+    """
+    names = ["_text", "first_id", "n_words", "n_removed", "kept", "whole"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            counts, removed, kept = [], [], []
-            for text, starts in zip(b.column("text"), b.column("_repeats")):
-                tokens = words(text.as_py())
-                stay = np.ones(len(tokens), bool)
+            rows = []
+            for first, text, starts in zip(b.column(1), b.column(2), b.column(3)):
+                tokens, whole = words(text.as_py()), None
+                kept = tokens
                 if starts.is_valid:
+                    stay = np.ones(len(tokens), bool)
                     for at in starts.values.to_numpy():
                         stay[at:at + window] = False
-                    tokens = [t for t, s in zip(tokens, stay) if s]
-                counts.append(len(stay))
-                removed.append(len(stay) - len(tokens))
-                kept.append(b" ".join(tokens).decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays(
-                [*[b.column(c) for c in columns], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.string())], [*columns, "n_words", "n_removed", "kept_text"])
-
-    schema = extended(docs.schema, "n_words bigint, n_removed bigint, kept_text string")
-    return keyed.join(covered, ["_id", "_text"], "left").mapInArrow(keep, schema)
+                    kept, whole = [t for t, s in zip(tokens, stay) if s], b" ".join(tokens).decode()
+                rows.append((len(tokens), len(tokens) - len(kept), b" ".join(kept).decode(), whole))
+            counts = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
+            if rows:
+                yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), *counts], names)
+    return run
 
 
 def _holders(window: int):
-    """Finds the first holders shard by shard; rows come sorted by anchor, and a shard holds whole anchors."""
+    """First holders shard by shard; rows come sorted by anchor, and a shard holds whole anchors.
+
+    An anchor with one run only needs no automaton: all its windows were
+    first in the run's first document.
+    """
     def solve(rows: list[tuple]) -> pa.RecordBatch:
-        firsts = first_holders([(run, first) for _, run, first, _ in rows], window)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
-             pa.array([r[3] for r in rows], pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-            ["anchor", "run", "last", "firsts"])
+        runs_of = Counter(r[0] for r in rows)
+        single = [r for r in rows if runs_of[r[0]] == 1 and r[2] < r[3]]
+        several = [r for r in rows if runs_of[r[0]] > 1]
+        firsts = [[r[2]] * (r[1].count(b" ") + 2 - window) for r in single]
+        firsts += first_holders([(run, first) for _, run, first, _ in several], window)
+        found = [(r[0], signed_hash(r[1]), f) for r, f in zip(single + several, firsts) if min(f) < r[3]]
+        anchor, content, firsts = zip(*found) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()),
+                                           pa.array(firsts, pa.list_(pa.int64()))], ["anchor", "content", "firsts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0
@@ -195,3 +229,9 @@ def _holders(window: int):
             yield solve(shard)
 
     return run
+
+
+def signed_hash(data: bytes) -> int:
+    """The hash that Spark's xxhash64 gives for one binary value."""
+    value = xxhash.xxh64_intdigest(data, 42)
+    return value - (1 << 64) if value >> 63 else value
