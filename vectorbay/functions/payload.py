@@ -102,10 +102,12 @@ def compact_json(col: Column) -> Column:
 
 
 def _redact_one(text):
-    ok, value = jt.try_load(text)
-    if not ok:
+    if text is None:
+        return None
+    try:
+        return jt.dump(jt.redacted(text))
+    except (ValueError, RecursionError):
         return text
-    return jt.dump(jt.redact(value))
 
 
 @F.pandas_udf(T.StringType())

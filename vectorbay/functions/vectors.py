@@ -48,6 +48,13 @@ def vector_problem(v: Column, dimension: Column | None = None) -> Column:
     return c
 
 
+def refusal(v: Column, dimension: Column) -> Column:
+    """Why a write's vector is refused, or null: missing, then of the wrong size, then not finite."""
+    return (F.when(v.isNull() | (F.size(v) == 0), F.lit("VECTOR_MISSING"))
+            .when(F.size(v) != dimension, F.lit("VECTOR_DIMENSION"))
+            .when(~all_finite(v), F.lit("VECTOR_NOT_FINITE")))
+
+
 def as_double(v: Column) -> Column:
     return F.transform(v, lambda x: x.cast("double"))
 

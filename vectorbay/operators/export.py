@@ -183,10 +183,10 @@ def export_batches(points: DataFrame, target_bytes: int = TARGET_BYTES,
 
 
 def write_export(points: DataFrame, batches: DataFrame, out_dir: str) -> None:
-    """Write the points under ``out_dir``, one folder per collection and batch."""
+    """Write the points under ``out_dir``, one folder per workspace, collection and batch."""
     b = batches.withColumnRenamed("workspace", "_ws").withColumnRenamed(
         "collection", "_coll").withColumnRenamed("point_id", "_pid")
     j = points.join(b, points["workspace"].eqNullSafe(b["_ws"]) & (points["collection"] == b["_coll"])
                     & (points["point_id"] == b["_pid"])).drop("_ws", "_coll", "_pid")
     j.sortWithinPartitions("collection", "batch_no").write.mode("overwrite") \
-        .partitionBy("collection", "batch_no").parquet(out_dir)
+        .partitionBy("workspace", "collection", "batch_no").parquet(out_dir)

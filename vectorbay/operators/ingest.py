@@ -77,13 +77,11 @@ def annotate(writes: DataFrame, scopes: DataFrame) -> DataFrame:
         writes["workspace"].eqNullSafe(reg["s_workspace"]) & (writes["collection"] == reg["s_name"]),
         "left",
     )
-    vp = vectors.vector_problem(F.col("vector"), F.col("dimension"))
+    refused = vectors.refusal(F.col("vector"), F.col("dimension"))
     reason = (
         F.when(F.col("scope_id").isNull(), F.lit("UNKNOWN_COLLECTION"))
         .when(ids.canonical_id(F.col("point_id")).isNull(), F.lit("INVALID_ID"))
-        .when(vp.isin("MISSING", "EMPTY"), F.lit("VECTOR_MISSING"))
-        .when(vp == "DIMENSION", F.lit("VECTOR_DIMENSION"))
-        .when(vp == "NOT_FINITE", F.lit("VECTOR_NOT_FINITE"))
+        .when(refused.isNotNull(), refused)
         .when(~payload_is_object(F.col("payload")), F.lit("PAYLOAD_NOT_OBJECT"))
     )
     return w.select(

@@ -55,7 +55,7 @@ def filter_points(requests: DataFrame, points: DataFrame, scopes: DataFrame) ->
     """(request, matching point) pairs for every request with a usable filter."""
     reqs = request_filters(requests, scopes)
     n = reqs.count()
-    pairs = search.pair_candidates(reqs, search.point_candidates(points, reqs, n_reqs=n),
+    pairs = search.pair_candidates(reqs, search.point_candidates(points, reqs, req_bytes=n),
                                    "collection", n)
     return pairs.where(filters.passes(F.col("f_conds"), F.col("pm"))).select("query_id", "point_id")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vectorbay.functions import ids, vectors
 from vectorbay.operators import filters
-from vectorbay.operators.common import broadcast_if, count_and_max, sized_broadcast
+from vectorbay.operators.common import broadcast_if, size_and_max, sized_broadcast
 
 
 def scope_registry(scopes: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ def answerable(requests: DataFrame, scopes: DataFrame, kind: str,
 
 
 def pair_candidates(reqs: DataFrame, cands: DataFrame, scope_col: str,
-                    n_reqs: int | None = None) -> DataFrame:
+                    req_bytes: int | None = None) -> DataFrame:
     """Join requests to the candidates of their scope (request side broadcast after a size check).
 
-    ``n_reqs``, the request count when already known, saves the count.
+    ``req_bytes``, the size of the requests when already known, saves the aggregate.
     """
-    r = sized_broadcast(reqs) if n_reqs is None else broadcast_if(reqs, n_reqs)
+    r = sized_broadcast(reqs) if req_bytes is None else broadcast_if(reqs, req_bytes)
     return r.join(cands, r["q_workspace"].eqNullSafe(cands["workspace"])
                   & (r["q_scope"] == cands[scope_col]))
 
@@ -108,7 +108,7 @@ def ranked(hits: DataFrame, id_col: str, bound: int, part: list[str] | None = No
 
 def request_stats(reqs: DataFrame, use_offset: bool = True) -> tuple[int, int]:
     """Number of requests and the largest skip + top_k (top_k alone without offsets)."""
-    return count_and_max(reqs, (F.col("skip_n") if use_offset else F.lit(0)) + F.col("top_k"))
+    return size_and_max(reqs, (F.col("skip_n") if use_offset else F.lit(0)) + F.col("top_k"))
 
 
 def search(reqs: DataFrame, cands: DataFrame | None, *, scope_col: str, id_col: str,
@@ -120,9 +120,9 @@ def search(reqs: DataFrame, cands: DataFrame | None, *, scope_col: str, id_col:
     already narrowed the candidates of each request, as an index does.
     ``stats`` is :func:`request_stats` of ``reqs`` when the caller has it.
     """
-    n_reqs, bound = stats if stats is not None else request_stats(reqs, use_offset)
+    req_bytes, bound = stats if stats is not None else request_stats(reqs, use_offset)
     if pairs is None:
-        pairs = pair_candidates(reqs, cands, scope_col, n_reqs)
+        pairs = pair_candidates(reqs, cands, scope_col, req_bytes)
     if use_filter:
         pairs = pairs.where(filters.passes(F.col("f_conds"), F.col("pm")))
     hits = score_pairs(pairs)
@@ -135,7 +135,7 @@ def search(reqs: DataFrame, cands: DataFrame | None, *, scope_col: str, id_col:
 
 
 def point_candidates(points: DataFrame, reqs: DataFrame | None = None,
-                     scope_col: str = "collection", n_reqs: int | None = None) -> DataFrame:
+                     scope_col: str = "collection", req_bytes: int | None = None) -> DataFrame:
     """Current points with the payload map used by filters.
 
     Given the requests, only points of scopes that some request filters are
@@ -148,7 +148,7 @@ def point_candidates(points: DataFrame, reqs: DataFrame | None = None,
     need = (reqs.where(F.size("f_conds") > 0)
             .select(F.col("q_workspace").alias("_nws"), F.col("q_scope").alias("_nsc")).distinct()
             .withColumn("_need", F.lit(True)))
-    need = sized_broadcast(need) if n_reqs is None else broadcast_if(need, n_reqs)
+    need = sized_broadcast(need) if req_bytes is None else broadcast_if(need, req_bytes)
     p = points.join(need, points["workspace"].eqNullSafe(need["_nws"])
                     & (points[scope_col] == need["_nsc"]), "left")
     return filters.with_paths_map(p, guard=F.col("_need")).drop("_nws", "_nsc", "_need")
@@ -158,7 +158,7 @@ def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> D
     """Hits of every exact request on a collection: rank, point id, score and optional payload."""
     reqs = answerable(requests, scopes, "collection", exact=True)
     stats = request_stats(reqs)
-    hits = search(reqs, point_candidates(points, reqs, n_reqs=stats[0]), scope_col="collection",
+    hits = search(reqs, point_candidates(points, reqs, req_bytes=stats[0]), scope_col="collection",
                   id_col="point_id", stats=stats)
     return hits.select("query_id", "rank", "point_id", "score",
                        F.when(F.col("with_payload"), F.col("payload")).alias("payload"))
@@ -168,7 +168,7 @@ def search_metrics(requests: DataFrame, points: DataFrame, scopes: DataFrame) ->
     """The top-k hits of each exact request, each with its score under all four metrics."""
     reqs = answerable(requests, scopes, "collection", exact=True)
     stats = request_stats(reqs, use_offset=False)
-    hits = search(reqs, point_candidates(points, reqs, n_reqs=stats[0]), scope_col="collection",
+    hits = search(reqs, point_candidates(points, reqs, req_bytes=stats[0]), scope_col="collection",
                   id_col="point_id", use_threshold=False, use_offset=False, stats=stats)
     v, q = F.col("vector"), F.col("q_vector")
     return hits.select("query_id", "point_id",

@@ -85,17 +85,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def reliable_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder for ``DataFrame.checkpoint``, set up for this session.
 
-    Uses ``spark.checkpoint.dir``; only a session that names none (a local
-    one) gets a new local folder.
+    Uses ``spark.checkpoint.dir``, else a folder that the caller set on the
+    context. Only a session on a local master gets a new local folder where
+    neither is set; on a cluster that is an error, because other machines
+    could not read it.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not d:
-        return checkpoint_dir(spark, tempfile.mkdtemp(prefix="vectorbay-checkpoints-"))
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
+        local = context.master.startswith("local") and not context.master.startswith("local-cluster")
+        return checkpoint_dir(spark, tempfile.mkdtemp(prefix="vectorbay-checkpoints-") if local else None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(d)
     return d
-
-
-def scratch_subdir(base: str, name: str) -> str:
-    """A named folder under ``base`` for one job's checkpoint or output."""
-    return os.path.join(base, name)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 FEEDS = (
     "point_writes", "point_edits", "memory_writes", "message_writes",
@@ -43,24 +42,3 @@ def write(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-
-
-def null_safe_eq(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
-    """Join condition equating column pairs, with null equal to null."""
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def registry_scopes(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The scopes of one kind, one row per (workspace, name).
-
-    Should a registry list a scope twice, the row with the lowest scope_id
-    is the one that counts, so joins against the registry never duplicate
-    data rows.
-    """
-    s = read(spark, data_dir, "scopes").where(F.col("kind") == kind)
-    first = s.groupBy("workspace", "name").agg(F.min("scope_id").alias("scope_id"))
-    return s.join(first, ["scope_id"], "left_semi")

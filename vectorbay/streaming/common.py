@@ -11,14 +11,12 @@ adding to it, so nothing is counted twice and nothing is lost.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from vectorbay.session import checkpoint_dir
+from vectorbay.session import reliable_checkpoint_dir
 
 EPOCH_COLUMN = "epoch"  # partition column of the per-micro-batch output folders
 
@@ -26,13 +24,9 @@ EPOCH_COLUMN = "epoch"  # partition column of the per-micro-batch output folders
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new work folder for one run of ``job`` under the session's checkpoint folder.
 
-    The checkpoint folder comes from ``spark.checkpoint.dir``; only when the
-    session names none (a local session) is a local folder made and set.
+    The checkpoint folder is the one that ``reliable_checkpoint_dir`` finds.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="vectorbay-checkpoints-"))
-    return os.path.join(base, f"{job}-{uuid.uuid4().hex}")
+    return os.path.join(reliable_checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
 
 
 def file_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None = None
@@ -60,11 +54,10 @@ def write_epoch(df: DataFrame, out_dir: str, epoch_id: int) -> None:
 
 def read_epochs(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """All micro-batch outputs under ``out_dir`` (empty, with ``schema``, before the first one)."""
-    try:
-        df = spark.read.schema(schema).parquet(out_dir)
-    except AnalysisException:  # no micro-batch has written yet
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(out_dir).select(*schema.fieldNames())
 
 
 def run_until_caught_up(query) -> None:
