@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from vectorbay.llm import decontamination, substrings
@@ -52,6 +53,7 @@ def check_repeats(spark, rows, window):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
     got = substrings.drop_repeats(docs, window).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in got) == brute_repeats(rows, window)
+    assert all(r.kept_sha256 == hashlib.sha256(r.kept_text.encode()).hexdigest() for r in got)
 
 
 def test_repeated_passages_match_brute_force(spark):

@@ -53,8 +53,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without runs of 13 words that an earlier one holds."""
     found = substrings.drop_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_words", "n_removed",
-                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
 def chat_training_texts(conversations: DataFrame) -> DataFrame:

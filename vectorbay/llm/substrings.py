@@ -12,6 +12,7 @@ window which document held it first.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -97,11 +98,12 @@ def first_holders(shard: list[tuple[bytes, int]], window: int) -> list[list[int]
 
 
 def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
-    """All columns of ``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
+    """All columns of ``docs`` with ``n_words``, ``n_removed``, ``kept_text`` and ``kept_sha256``.
 
     Every word is removed that lies in a window whose words also occur in a
     document with a smaller doc_id, judged on the texts as given.
-    ``kept_text`` joins the other words by one space. A null text has no
+    ``kept_text`` joins the other words by one space; its digest is there for
+    callers that need no text, which then isn't shuffled. A null text has no
     words. Rows without a doc_id keep theirs and remove nobody else's;
     repeated rows are equal and don't remove each other's. Columns of these
     names are replaced.
@@ -109,7 +111,7 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     Copies are merged first: each different text is searched once, for its
     first document; a later document with the same text loses every window.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
     owned = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     places = owned.select("_text", "text").mapInArrow(_anchor_rows(window), "_text bigint, anchor bigint")
     shared = (places.groupBy("anchor").agg(F.min("_text").alias("low"), F.max("_text").alias("high"),
@@ -131,8 +133,8 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                .join(holders, ["anchor", "content"]).select("_text", repeats.alias("at"))
                .where(F.size("at") > 0).groupBy("_text").agg(F.flatten(F.collect_list("at")).alias("repeats")))
     done = (texts.join(covered, "_text", "left").select("_text", "first_id", "text", "repeats")
-            .mapInArrow(_kept_rows(window), "_text bigint, first_id bigint, n_words bigint, n_removed bigint, kept string,"
-                                            " whole string"))
+            .mapInArrow(_kept_rows(window), "_text bigint, first_id bigint, n_words bigint, n_removed bigint, "
+                                            "kept string, kept_digest string, whole string, whole_digest string"))
 
     joined = docs.join(done, "_text")
     alone, first = F.col("doc_id").isNull(), F.col("doc_id") == F.col("first_id")
@@ -141,8 +143,10 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         *[c for c in docs.columns if c != "_text"], "n_words",
         F.when(alone, F.lit(0)).when(first, F.col("n_removed")).when(copied, F.col("n_words")).otherwise(F.lit(0))
         .cast("bigint").alias("n_removed"),
-        F.when(alone, F.coalesce("whole", "kept")).when(first, F.col("kept")).when(copied, F.lit(""))
-        .otherwise(F.col("kept")).alias("kept_text"))
+        F.when(alone, F.coalesce("whole", "kept")).when(first | ~copied, F.col("kept")).otherwise(F.lit(""))
+        .alias("kept_text"),
+        F.when(alone, F.coalesce("whole_digest", "kept_digest")).when(first | ~copied, F.col("kept_digest"))
+        .otherwise(F.sha2(F.lit("").cast("binary"), 256)).alias("kept_sha256"))
 
 
 def _anchor_rows(window: int):
@@ -179,26 +183,32 @@ def _kept_rows(window: int):
 
     ``whole`` holds all words where some are removed, for rows without an id.
     """
-    names = ["_text", "first_id", "n_words", "n_removed", "kept", "whole"]
+    names = ["_text", "first_id", "n_words", "n_removed", "kept", "kept_digest", "whole", "whole_digest"]
+    kinds = [pa.int64()] * 2 + [pa.string()] * 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
             for first, text, starts in zip(b.column(1), b.column(2), b.column(3)):
-                tokens, whole = words(text.as_py()), None
-                kept = tokens
+                tokens = kept = words(text.as_py())
+                whole = (None, None)
                 if starts.is_valid:
                     stay = np.ones(len(tokens), bool)
                     for at in starts.values.to_numpy():
                         stay[at:at + window] = False
-                    kept, whole = [t for t, s in zip(tokens, stay) if s], b" ".join(tokens).decode()
-                rows.append((len(tokens), len(tokens) - len(kept), b" ".join(kept).decode(), whole))
-            counts = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
+                    kept, whole = [t for t, s in zip(tokens, stay) if s], _with_digest(tokens)
+                rows.append((len(tokens), len(tokens) - len(kept), *_with_digest(kept), *whole))
             if rows:
-                yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), *counts], names)
+                found = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), *found], names)
     return run
 
 
+def _with_digest(tokens: list[bytes]) -> tuple[str, str]:
+    data = b" ".join(tokens)
+    return data.decode(), hashlib.sha256(data).hexdigest()
+
+
 def _holders(window: int):
     """First holders shard by shard; rows come sorted by anchor, and a shard holds whole anchors.
 
