@@ -112,8 +112,11 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     first document; a later document with the same text loses every window.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
-    owned = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    places = owned.select("_text", "text").mapInArrow(_anchor_rows(window), "_text bigint, anchor bigint")
+    texts = docs.groupBy("_text").agg(F.min("doc_id").cast("bigint").alias("first_id"), F.first("text").alias("text"))
+    # Two numbers a row, shuffled once for both uses below; equal filters let Spark see that they are the same.
+    places = (texts.where("first_id is not null").select("_text", "first_id", "text")
+              .mapInArrow(_anchor_rows(window), "_text bigint, anchor bigint")
+              .where("anchor is not null and _text is not null").repartition("anchor"))
     shared = (places.groupBy("anchor").agg(F.min("_text").alias("low"), F.max("_text").alias("high"),
                                            F.count("*").alias("n"))
               .where("low < high").select("anchor", (F.col("n") > HOT_TEXTS).alias("hot")))
@@ -121,7 +124,6 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         F.collect_set(F.when(~F.col("hot"), F.col("anchor"))).alias("some"),
         F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("many"))
 
-    texts = docs.groupBy("_text").agg(F.min("doc_id").cast("bigint").alias("first_id"), F.first("text").alias("text"))
     runs = (texts.join(wanted, "_text", "left").where("some is not null").select("_text", "first_id", "text", "some", "many")
             .mapInArrow(_run_rows(window), "_text bigint, first_id bigint, anchor bigint, start bigint, run binary"))
     references = (runs.groupBy("anchor", "run").agg(F.min("first_id").alias("first"), F.max("first_id").alias("last"))
@@ -153,7 +155,7 @@ def _anchor_rows(window: int):
     """(text hash, anchor) for every different anchor of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [np.unique(anchors(words(t.as_py()), window)) for t in b.column(1)]
+            found = [np.unique(anchors(words(t.as_py()), window)) for t in b.column(2)]
             keys = np.repeat(b.column(0).to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys), pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["_text", "anchor"])
