@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vectorbay.operators import (approximate, edits, export, filters, ingest, memory, reads, schema,
                                  search, threads, usage, validation)
+from vectorbay.operators import thread_search as similar_messages
 from vectorbay.sources.tables import read
 
 
@@ -302,6 +303,12 @@ def scope_search(spark: SparkSession, data_dir: str) -> DataFrame:
                                _scopes(spark, data_dir))
 
 
+def inexact_memory_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each inexact request on a memory namespace is answered, and its number of hits."""
+    return memory.inexact_request_hits(_requests(spark, data_dir), _memories(spark, data_dir),
+                                       _scopes(spark, data_dir))
+
+
 def knn_join(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The k nearest other memories of every memory."""
     return memory.knn_join(_memories(spark, data_dir), k)
@@ -336,6 +343,12 @@ def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.thread_summary(_messages(spark, data_dir), read(spark, data_dir, "threads"))
 
 
+def thread_search(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The k most similar earlier messages of the thread for every message of a user."""
+    return similar_messages.thread_search(read(spark, data_dir, "message_writes"),
+                                          read(spark, data_dir, "threads"), k)
+
+
 def scope_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All namespaces and threads with their sizes."""
     return threads.scope_inventory(_scopes(spark, data_dir), read(spark, data_dir, "threads"),
