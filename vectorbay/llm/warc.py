@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorbay.operators.common import sized_broadcast
+from vectorbay.session import reliable_checkpoint_dir
 
 MAGIC = "WARC/1."  # the minor version follows
 BREAK = "\r\n\r\n"  # after the header of a record and after the record
@@ -122,9 +123,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns the columns of a record's header and, for responses, the size
     and digest measured on the payload itself. Reading is split by bytes,
     not by file. Only a few numbers and ids of each candidate are gathered
-    by file; a record whose payload holds the magic is put together again
+    by file, and stored; a record whose payload holds the magic is put together again
     from its pieces, which are found by their content.
     """
+    reliable_checkpoint_dir(spark)
     pieces = (spark.read.option("lineSep", MAGIC).text(path)
               .select("value", F.col("_metadata.file_path").alias("file"),
                       F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"),
@@ -148,10 +150,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     kinds = {f.name: f.dataType.simpleString() for f in candidates.schema}
     found = candidates.groupBy("file").applyInPandas(
-        verify, ", ".join(["file string", "record bigint", "pieces array<bigint>", *[f"{c} {kinds[c]}" for c in shown]]))
+        verify, ", ".join(["file string", "record bigint", "pieces array<bigint>", *[f"{c} {kinds[c]}" for c in shown]])).checkpoint()
     whole = found.where(F.size("pieces") == 1).select(*shown)
     parts = found.where(F.size("pieces") > 1).select("file", "record", F.posexplode("pieces").alias("nth", "content"))
-    texts = pieces.join(parts.select("content").distinct(), "content", "left_semi").groupBy("content").agg(
+    texts = pieces.join(sized_broadcast(parts.select("content").distinct()), "content", "left_semi").groupBy("content").agg(
         F.first("value").alias("value"))
     joined = (parts.join(texts, "content").groupBy("file", "record")
               .agg(F.sort_array(F.collect_list(F.struct("nth", "value"))).alias("p"))
