@@ -95,6 +95,28 @@ def test_archives_round_trip_with_magic_in_payloads(spark, scratch_dir):
         (str(r.record_id), r.record_type, str(r.refers_to), r.payload_bytes, r.payload_digest) for r in got)
 
 
+def test_archives_round_trip_with_magic_in_headers(spark, scratch_dir):
+    """The urls are made up to hold the text that begins a record."""
+    urls = ["http://a.example/WARC/1.1", "WARC/1.", "http://a.example/WARC/1.0?to=WARC/1.1 WARC/1.1\r\n", "http://a.example/"]
+    bodies = ["one", "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc", "", "same"]
+    rows = [(i, urls[i % 4], f"{bodies[i // 4 % 4]}{'' if i % 3 else i}") for i in range(64)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{scratch_dir}/archives", "2026-01-01T00:00:00Z")
+    got = warc.read_archives(spark, f"{scratch_dir}/archives").collect()
+    assert sorted((int(r.record_id), r.payload_bytes, r.payload_digest) for r in got) == [
+        (i, len(html), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()) for i, _, html in rows]
+
+
+@pytest.mark.parametrize("damage", [lambda data: data[:-30], lambda data: b"x" + data, lambda data: data + b"WARC/1.1\r\n"])
+def test_damaged_archives_are_refused(spark, scratch_dir, damage):
+    """The archive is damaged on purpose."""
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 40\r\n\r\n" + b"a" * 40 + b"\r\n\r\n"
+    with open(f"{scratch_dir}/pages.warc", "wb") as f:
+        f.write(damage(record * 3))
+    with pytest.raises(Exception, match="pages.warc (has no whole record at byte|doesn't begin with a record)"):
+        warc.read_archives(spark, f"{scratch_dir}/pages.warc").collect()
+
+
 def test_chain_keeps_only_what_the_start_reaches():
     sizes = np.array([10, 5, 5, 20, 7])
     starts, parts = warc.chain_records(sizes, np.array([20, 5, 25, 20, 7]))

@@ -1,9 +1,9 @@
 """WARC archives of web pages: written by Spark, read back in parallel splits.
 
 A reader that starts anywhere in an archive can only look for the magic that
-begins a record, and a payload may hold that magic too. So every place that
-looks like a record is a candidate, with the offset that its declared length
-leads to. Following these offsets from the start of the file, in jumps of
+begins a record, and a payload or a header line, such as the one with the url,
+may hold that magic too. So every place that looks like a record is a
+candidate, with the offset that its declared length leads to. Following these offsets from the start of the file, in jumps of
 doubling length, keeps the candidates that are records and drops the rest.
 """
 
@@ -81,7 +81,8 @@ def _record_columns(value: Column) -> dict[str, Column]:
     kind = _field(header, "WARC-Type", r"(\w+)")
     response = kind == "response"
     return {
-        "span": F.when(value.rlike(r"^\d\r\n"), len(MAGIC) + F.octet_length(header) + length + 8),
+        "opens": value.rlike(r"^\d\r\n"), "declared": length,
+        "header_bytes": F.when(F.octet_length(header) < F.octet_length(value), F.octet_length(header)),
         "record_id": _field(header, "WARC-Record-ID", r"<urn:page:([^>]*)>"), "record_type": kind,
         "refers_to": _field(header, "WARC-Refers-To", r"<urn:page:([^>]*)>"),
         "payload_bytes": F.when(response, F.octet_length(body).cast("bigint"))
@@ -91,6 +92,27 @@ def _record_columns(value: Column) -> dict[str, Column]:
     }
 
 
+def record_spans(sizes: np.ndarray, opens: np.ndarray, header_bytes: np.ndarray, declared: np.ndarray) -> np.ndarray:
+    """Bytes that a record starting at each piece of an archive declares, -1 where none can start.
+
+    A header that holds the magic is cut as well, so it ends in the first
+    piece from its start on that has an end of a header (``header_bytes``,
+    negative where there is none), and declares its length (``declared``,
+    likewise) in one of the pieces up to there.
+    """
+    n = len(sizes)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+
+    def next_known(values: np.ndarray) -> np.ndarray:
+        return np.minimum.accumulate(np.where(values >= 0, np.arange(n), n)[::-1])[::-1]
+
+    end, length = next_known(header_bytes), next_known(declared)
+    known = opens & (end < n) & (length <= end)
+    end, length = np.minimum(end, n - 1), np.minimum(length, n - 1)
+    spans = offsets[end] - offsets[:-1] + len(MAGIC) + header_bytes[end] + declared[length] + 2 * len(BREAK)
+    return np.where(known, spans, -1)
+
+
 def chain_records(sizes: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which pieces of an archive start a record, and how many pieces each of those takes.
 
@@ -123,8 +145,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns the columns of a record's header and, for responses, the size
     and digest measured on the payload itself. Reading is split by bytes,
     not by file. Only a few numbers and ids of each candidate are gathered
-    by file, and stored; a record whose payload holds the magic is put together again
-    from its pieces, which are found by their content.
+    by file, and stored; a record that holds the magic once more is put together again
+    from its pieces, which are found by their content. A file that isn't
+    records from its first byte to its last, such as one cut short, is an error.
     """
     reliable_checkpoint_dir(spark)
     pieces = (spark.read.option("lineSep", MAGIC).text(path)
@@ -132,16 +155,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                       F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"),
                       F.xxhash64("value", F.octet_length("value")).alias("content")))
     fields = _record_columns(F.col("value"))
-    shown = [c for c in fields if c != "span"]
+    shown = [c for c in fields if c not in ("opens", "declared", "header_bytes")]
     candidates = pieces.select("file", "block", "at", "content", (F.octet_length("value") + len(MAGIC)).alias("size"),
                                *[c.alias(n) for n, c in fields.items()])
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["block", "at"]).iloc[1:]  # nothing stands before the first magic
+        rows = rows.sort_values(["block", "at"])
+        file, before = rows["file"].iloc[0], rows["size"].iloc[0] - len(MAGIC)
+        if before:
+            raise ValueError(f"{file} doesn't begin with a record")
+        rows = rows.iloc[1:]  # nothing stands before the first magic
         sizes = rows["size"].to_numpy(np.int64)
         if len(sizes):
             sizes[-1] = max(sizes[-1], 1)
-        starts, parts = chain_records(sizes, rows["span"].fillna(-1).to_numpy(np.int64))
+        numbers = [rows[c].fillna(-1).to_numpy(np.int64) for c in ("header_bytes", "declared")]
+        starts, parts = chain_records(sizes, record_spans(sizes, rows["opens"].to_numpy(bool), *numbers))
+        read = parts[starts].sum()
+        if read < len(rows):
+            raise ValueError(f"{file} has no whole record at byte {sizes[:read].sum()}")
         content = rows["content"].to_numpy()
         out = rows[starts].copy()
         out["pieces"] = [content[i:i + parts[i]] for i in np.flatnonzero(starts)]
