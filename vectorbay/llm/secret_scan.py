@@ -17,13 +17,21 @@ from pyspark.sql import functions as F
 
 from vectorbay.llm.schemas import set_aside
 
-RULE_VERSION = "1"  # raise it when RULES change, so that known contents are scanned again
+# A private key runs from its BEGIN line to its END line. Where that is missing, the key is the base64 that
+# follows: long runs with the shorter one after them, or lines that hold nothing else.
+GAP = r"(?:\s|\\[nrt])*+"  # line breaks may be written as escapes
+LAST = r"[A-Za-z0-9+/=]++(?:(?<==)|(?=[\x20\t]*+(?:[\r\n\\\"']|\Z)))"  # padded, or up to the end of its line
+BODY_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+BODY_ALONE = (rf"(?:{GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+              rf"(?:(?:{GAP}[A-Za-z0-9+/=]{{40,}}+)++(?:\x20[A-Za-z0-9+/=]++|{GAP}{LAST})?+|(?:{GAP}{LAST})*+)")
+
+RULE_VERSION = "2"  # raise it when RULES change, so that known contents are scanned again
 # Kinds of secrets in order, each with its pattern and the least length of the group that holds the value.
 RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    "private_key": (rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{BODY_TO_END}|{BODY_ALONE})", 0, 1),
     "web_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 1),
 }
 KINDS = list(RULES)
