@@ -40,6 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _state(edges: DataFrame) -> tuple:
-    """Number and order-free digest of the edges."""
+    """Number and order-free digest of the edges.
+
+    The sum takes 24 bits of each hash, so it has room for 2^39 edges.
+    """
     mixed = F.xxhash64("a", "b")
-    return tuple(edges.agg(F.count("*"), F.sum(F.shiftrightunsigned(mixed, 20)), F.bit_xor(mixed)).first())
+    return tuple(edges.agg(F.count("*"), F.sum(F.shiftrightunsigned(mixed, 40)), F.bit_xor(mixed)).first())
