@@ -103,6 +103,15 @@ def test_contamination_matches_brute_force(spark, monkeypatch):
                            str(r.hit_items)) for r in got.collect())
 
 
+def test_plan_holds_one_shard_of_items(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SHARD_BYTES", 20)
+    items = spark.createDataFrame([(i, f"item {i} has words") for i in range(4)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "item 0 has words, item 3 has words")], "doc_id bigint, text string")
+    got = decontamination.find_contamination(docs, items)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert got.first().hit_items == ["0", "3"]
+
+
 def test_passages_are_cut_and_clean_documents_stay(spark):
     passage = "which of these seven rivers runs through the old town of bern"
     clean = "nothing to see here, move on! é\n\n"

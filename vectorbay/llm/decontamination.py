@@ -3,14 +3,16 @@
 Test items become one suffix automaton over their words. Documents stream
 through it; wherever the longest match ending at a word covers a window of
 items' words, the window's words are hits. Matching runs on whole texts and
-nothing is shuffled: only the automaton, whose size is checked, travels.
+nothing is shuffled: only the automaton travels. Items with too much text for
+one automaton take one pass over the documents for each shard of them, and
+only the hits of a pass are kept.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 from vectorbay.llm.automata import SuffixAutomaton
 from vectorbay.llm.schemas import set_aside
+from vectorbay.llm.secret_scan import content_address
+from vectorbay.operators.common import sized_broadcast
+from vectorbay.session import reliable_checkpoint_dir
 
 # Letters, digits and all non-ASCII characters make up words; ASCII capitals count as small letters.
 WORD_BYTES = bytes(c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -117,17 +122,43 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     items, in order, and ``hit_items`` the ids of the items found, sorted
     as strings. A null text has no words. Columns of these names are
     replaced; rows with a null or repeated id are scanned like others.
-    Items are read in shards of bounded size, one automaton each; documents
-    pass all of them in one go.
+    Items are read in shards of bounded size, one automaton each, and only
+    one shard is held at a time: the hits of all but the last are stored by
+    the content of the text, and the last pass adds its own to them.
     """
+    out = docs.drop("n_words", "hits", "hit_items")
+    shards = _shards(items, "item_id", "text")
+    shard, stored = next(shards), []
+    for following in shards:
+        stored.append(_store_hits(out.select("text"), shard, window))
+        shard = following
+    if not stored:
+        return _scan(_without_hits(out), shard, window)
+    known = reduce(DataFrame.union, stored).groupBy("_blob").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "hit_items")])
+    out = out.withColumn("n_words", F.lit(None).cast("bigint")).withColumn("_blob", content_address())
+    return _scan(out.join(sized_broadcast(known), "_blob", "left").drop("_blob"), shard, window)
+
+
+def _without_hits(docs: DataFrame) -> DataFrame:
+    """``docs`` with empty columns for what a scan finds."""
     added = {"n_words": "bigint", "hits": "array<struct<start:bigint,end:bigint>>", "hit_items": "array<string>"}
-    out = docs.drop(*added)
-    text_at = out.columns.index("text")
     for name, kind in added.items():
-        out = out.withColumn(name, F.lit(None).cast(kind))
-    for shard in _shards(items, "item_id", "text"):
-        out = out.mapInArrow(_scanner(shard, window, text_at, len(out.columns)), out.schema)
-    return out
+        docs = docs.withColumn(name, F.lit(None).cast(kind))
+    return docs
+
+
+def _scan(docs: DataFrame, shard: tuple, window: int) -> DataFrame:
+    """``docs`` with the hits of one shard of items added to its last three columns."""
+    return docs.mapInArrow(_scanner(shard, window, docs.columns.index("text"), len(docs.columns)), docs.schema)
+
+
+def _store_hits(texts: DataFrame, shard: tuple, window: int) -> DataFrame:
+    """Hits of one shard of items in each different text that has any, stored in a checkpoint."""
+    reliable_checkpoint_dir(texts.sparkSession)
+    return (_scan(_without_hits(texts), shard, window).where(F.size("hits") > 0)
+            .groupBy(content_address().alias("_blob"))
+            .agg(F.first("hits").alias("hits"), F.first("hit_items").alias("hit_items")).checkpoint())
 
 
 def _scanner(shard: tuple, window: int, text_at: int, width: int):
