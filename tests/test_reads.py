@@ -154,6 +154,16 @@ def test_filter_points_and_counts(state):
         assert counts[q["query_id"]] == (total, None if m is None else len(m)), q
 
 
+def test_filtered_requests_are_sized_in_bytes(state, monkeypatch):
+    points, s, r, *_ = state
+    sizes = []
+    monkeypatch.setattr(reads.search, "broadcast_if", lambda df, size: sizes.append(size) or df)
+    reads.filter_points(r, points, s)
+    reqs = reads.request_filters(r, s)
+    least = sum(8 + len(x["q_scope"]) for x in reqs.collect())
+    assert len(sizes) == 2 and min(sizes) > least
+
+
 def test_count_by_field(state):
     points, _s, _r, plist, _rl, _k = state
     want = Counter()

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from vectorbay.functions import ids, vectors
 from vectorbay.functions import payload as pl
 from vectorbay.operators import filters, search
-from vectorbay.operators.common import global_positions, sized_broadcast
+from vectorbay.operators.common import global_positions, size_and_max, sized_broadcast
 
 # Characters a collection name may not hold: / \ : * ? " < > | and NUL.
 RESERVED_NAME_CHARS = ["/", "\\", ":", "*", "?", '"', "<", ">", "|", "\u0000"]
@@ -54,9 +54,9 @@ def request_filters(requests: DataFrame, scopes: DataFrame) -> DataFrame:
 def filter_points(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
     """(request, matching point) pairs for every request with a usable filter."""
     reqs = request_filters(requests, scopes)
-    n = reqs.count()
-    pairs = search.pair_candidates(reqs, search.point_candidates(points, reqs, req_bytes=n),
-                                   "collection", n)
+    req_bytes, _ = size_and_max(reqs, F.lit(0))
+    pairs = search.pair_candidates(reqs, search.point_candidates(points, reqs, req_bytes=req_bytes),
+                                   "collection", req_bytes)
     return pairs.where(filters.passes(F.col("f_conds"), F.col("pm"))).select("query_id", "point_id")
 
 
