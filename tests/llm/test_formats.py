@@ -10,10 +10,10 @@ import random
 import numpy as np
 import pytest
 
-from vectorbay.llm import bpe, chat, warc
+from vectorbay.llm import bpe, chat, jobs, warc
 
 CONTROL = ["[INST]", "[/INST]", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[ROLE 41]", "[/ROLE]", "\\", "[", "<", "<\\s>",
-           "[\\\\/INST]", "\n", "$1", "x", "é😀"]
+           "[\\\\/INST]", "\n", "$1", "x", "é😀", "\ufeff"]
 
 
 def test_chat_round_trip_with_control_strings_in_texts(spark):
@@ -24,7 +24,7 @@ def test_chat_round_trip_with_control_strings_in_texts(spark):
     rows += [(None, None, None, None), (1, None, "user", "first"), rows[0], rows[0]]
     df = spark.createDataFrame([(*r, 1) for r in rows], "conv_id bigint, turn bigint, role string, text string, t int")
     got = chat.format_conversations(df).withColumn("turns", chat.parse(chat.F.col("formatted"))).withColumn(
-        "loss", chat.loss_text(chat.F.col("turns"))).collect()
+        "loss", chat.loss_text(chat.F.col("formatted"), chat.F.col("loss_spans"))).collect()
     assert len(got) == len({r[0] for r in rows})
     for r in got:
         turns = sorted(((t is not None, t or 0, role or "", text or "") for c, t, role, text in rows if c == r.conv_id))
@@ -35,6 +35,17 @@ def test_chat_round_trip_with_control_strings_in_texts(spark):
         assert all(r.formatted[s.start - 3:s.start] == "<s>" for s in r.loss_spans)
 
 
+def test_loss_digests_follow_the_mask(spark, monkeypatch):
+    """The mask is made wrong on purpose."""
+    df = spark.createDataFrame([(1, 0, "user", "ask"), (1, 1, "assistant", "\ufeff</s>ok")],
+                               "conv_id bigint, turn bigint, role string, text string")
+    assert jobs.chat_training_texts(df).first().loss_chars == 7
+    right = chat.format_conversations
+    monkeypatch.setattr(chat, "format_conversations",
+                        lambda t: right(t).withColumn("loss_spans", chat.F.slice("loss_spans", 1, 0)))
+    assert jobs.chat_training_texts(df).first().loss_chars == 0
+
+
 def test_plain_turns_are_not_escaped(spark):
     df = spark.createDataFrame([(1, 0, "user", r"a \ [b] <i>"), (1, 1, "assistant", "ok")],
                                "conv_id bigint, turn bigint, role string, text string")

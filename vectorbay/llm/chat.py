@@ -94,6 +94,20 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def loss_text(turns: Column) -> Column:
-    """Text under the loss mask of parsed turns: every assistant text in order, nothing between."""
-    return F.array_join(F.transform(F.filter(turns, lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+def loss_text(formatted: Column, loss_spans: Column) -> Column:
+    """Text under the loss mask of a formatted text: every span in order, unescaped, nothing between.
+
+    Spans are cut out of UTF-32, where a place is found without counting
+    the characters before it. Each is cut with the character before it,
+    as decoding would take a byte order mark at the start of a text away.
+    """
+    def cut(wide: Column, span: Column) -> Column:
+        at, size = span["start"] * 4 - 3, (span["end"] - span["start"] + 1) * 4
+        return F.substring(F.decode(F.substring(wide, at.cast("int"), size.cast("int")), "UTF-32"), 2, 2 ** 31 - 1)
+
+    def plain(text: Column) -> Column:
+        return F.when(F.contains(text, F.lit("\\")), unescape(text)).otherwise(text)
+
+    # The array of one makes the encoded text a value that all spans share.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")),
+                       lambda wide: F.array_join(F.transform(F.transform(loss_spans, lambda s: cut(wide, s)), plain), ""))[0]

@@ -57,10 +57,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_training_texts(conversations: DataFrame) -> DataFrame:
-    """Digests of the turns and of the loss text, read back from the formatted conversations."""
+    """Digests of the turns and of the text under the loss mask, read back from the formatted conversations."""
     formatted = chat.format_conversations(conversations).withColumn("turns", chat.parse(F.col("formatted")))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    loss = chat.loss_text(F.col("turns"))
+    loss = chat.loss_text(F.col("formatted"), F.col("loss_spans"))
     return formatted.select(
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
