@@ -137,13 +137,13 @@ def accepted(writes, scopes):
         if ok and schema_violations(obj, parse(s["payload_schema"])["fields"]):
             violating.add(r["write_id"])
             if (s["enforcement"] or "off") == "strict":
-                refused.add(r["batch_id"])
+                refused.add((r["batch_id"], s["scope_id"]))
     ok = []
     for r in rows:
         s = reg.get((ws(r["workspace"]), r["collection"]))
         cid = canonical(r["point_id"])
         if (s is None or cid is None or not vector_ok(r["vector"], s["dimension"])
-                or not payload_object(r["payload"])[0] or r["batch_id"] in refused):
+                or not payload_object(r["payload"])[0] or (r["batch_id"], s["scope_id"]) in refused):
             continue
         ok.append((cid, r))
     return ok, violating

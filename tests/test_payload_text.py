@@ -6,7 +6,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from vectorbay.functions import jsontext, vectors
+from vectorbay.functions import jsontext, payload, vectors
+from vectorbay.operators import ingest, threads
 
 
 def test_type_names():
@@ -15,9 +16,29 @@ def test_type_names():
         "null", "boolean", "integer", "integer", "float", "float", "string", "array", "object"]
 
 
-def test_dotted_paths_mean_nested_objects_only():
-    paths = {p["path"]: p["json"] for p in jsontext.flatten(jsontext.load('{"a.b": 1, "a": {"b": 2, "c.d": 3}}'))}
-    assert paths == {"a": '{"b":2,"c.d":3}', "a.b": "2"}
+def test_keys_with_dots_are_listed_but_filters_follow_objects(spark):
+    text = '{"a.b": 1, "a": {"b": "x", "c.d": 3}, "e.f": true}'
+    df = spark.createDataFrame([(text,)], "payload string")
+    listed = df.select(F.explode(payload.types_by_path(F.col("payload"))).alias("p")).select("p.path", "p.type").collect()
+    assert [tuple(r) for r in listed] == [("a.b", "integer"), ("a", "object"), ("a.c.d", "integer"), ("e.f", "boolean")]
+    pm = payload.paths_map(payload.payload_paths(F.col("payload")))
+    got = df.select(*[payload.value_at(pm, F.lit(k))["json"].alias(k.replace(".", "_")) for k in ("a.b", "e.f", "a.c.d")])
+    assert tuple(got.first()) == ('"x"', None, None)
+
+
+def test_declared_names_with_dots_are_found(spark):
+    schema = json.dumps({"fields": {"a.b": {"type": "integer", "required": True},
+                                    "a": {"type": "object", "fields": {"b": {"type": "string", "required": True}}}}})
+    rows = [(1, '{"a.b": 1, "a": {"b": "x"}}'), (2, '{"a": {"b": "x"}}'), (3, '{"a.b": "x", "a": {"b": 1}}')]
+    df = spark.createDataFrame([(i, p, schema) for i, p in rows], "i int, payload string, payload_schema string")
+    got = ingest.with_violations(df).select("i", F.explode("violations").alias("v")).select("i", "v.field", "v.code").collect()
+    assert [tuple(r) for r in got] == [(2, "a.b", "REQUIRED_FIELD_MISSING"), (3, "a.b", "TYPE_MISMATCH"),
+                                       (3, "a.b", "TYPE_MISMATCH")]
+
+
+def test_roles_of_white_space_are_empty(spark):
+    df = spark.createDataFrame([("\t",), (" \u00a0\n",), (" user\t",), (None,)], "r string")
+    assert [r.r for r in df.select(threads.trimmed(F.col("r")).alias("r")).collect()] == ["", "", "user", None]
 
 
 def test_redaction_at_any_depth_and_twice():

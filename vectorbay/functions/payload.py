@@ -21,7 +21,9 @@ ELEM_TYPE = T.StructType([
 ])
 
 PATH_TYPE = T.StructType([
+    T.StructField("place", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("first", T.BooleanType()),
     T.StructField("type", T.StringType()),
     T.StructField("json", T.StringType()),
     T.StructField("text", T.StringType()),
@@ -50,8 +52,9 @@ def _guarded_paths_udf(s: pd.Series, guard: pd.Series) -> pd.Series:
 
 
 def payload_paths(col: Column, guard: Column | None = None) -> Column:
-    """All paths of a JSON object as ``array<struct<path, type, json, text, elems>>``.
+    """All paths of a JSON object as ``array<struct<place, path, first, type, json, text, elems>>``.
 
+    ``place`` and ``first`` are those of :func:`jsontext.flatten`.
     ``json`` is the compact JSON text of the value, ``text`` the plain value
     of a string (null for other types) and ``elems`` the type and JSON text
     of each element of an array.
@@ -61,16 +64,26 @@ def payload_paths(col: Column, guard: Column | None = None) -> Column:
     side of a join keeps the parse above that join, so only joined rows are
     parsed.
     """
-    return _paths_udf(col) if guard is None else _guarded_paths_udf(col, guard)
+    return _paths_udf(col) if guard is None else _guarded_paths_udf(F.when(guard.isNotNull(), col), guard)
+
+
+def types_by_path(payload: Column) -> Column:
+    """``array<struct<path, type, ...>>`` with one entry for each path of a payload."""
+    return F.filter(payload_paths(payload), lambda p: p["first"])
 
 
 def paths_map(paths: Column) -> Column:
-    """``map<path, struct<type, json, elems>>`` for lookups by a computed key."""
+    """The entries of :func:`payload_paths` as a map from place to entry."""
     return F.map_from_entries(
-        F.transform(paths, lambda p: F.struct(p["path"].alias("key"), p.alias("value")))
+        F.transform(paths, lambda p: F.struct(p["place"].alias("key"), p.alias("value")))
     )
 
 
+def value_at(pm: Column, key: Column) -> Column:
+    """The entry of a :func:`paths_map` at a dotted key, which follows nested objects; null if absent."""
+    return F.element_at(pm, F.translate(key, ".", jt.PLACE_SEPARATOR))
+
+
 def _kind_one(text):
     ok, value = jt.try_load(text)
     return jt.type_name(value) if ok else None
@@ -264,6 +277,7 @@ def parse_filter(col: Column) -> Column:
 
 FIELD_TYPE = T.StructType([
     T.StructField("ord", T.IntegerType()),
+    T.StructField("place", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("parent", T.StringType()),
     T.StructField("top", T.StringType()),
@@ -277,7 +291,8 @@ def schema_fields_of(text):
     """Declared fields of a payload schema in depth-first schema order.
 
     Children are listed only under parents declared as objects, since only
-    those are descended into when a payload is checked.
+    those are descended into when a payload is checked. ``parent`` is the
+    place of the object around a field, null at the top.
     """
     ok, s = jt.try_load(text)
     if not ok or not isinstance(s, dict) or not isinstance(s.get("fields"), dict):
@@ -285,6 +300,7 @@ def schema_fields_of(text):
     out = []
 
     def walk(fields, pre, parent, top):
+        above = "" if parent is None else parent + jt.PLACE_SEPARATOR
         for name, fd in fields.items():
             if not isinstance(fd, dict):
                 continue
@@ -292,14 +308,14 @@ def schema_fields_of(text):
             t = fd.get("type")
             et = fd.get("element_type")
             out.append({
-                "ord": len(out), "path": path, "parent": parent, "top": top or name,
+                "ord": len(out), "place": above + name, "path": path, "parent": parent, "top": top or name,
                 "type": t if isinstance(t, str) else None,
                 "required": fd.get("required") is True,
                 "element_type": et if isinstance(et, str) else None,
             })
             sub = fd.get("fields")
             if t == "object" and isinstance(sub, dict) and sub:
-                walk(sub, path + ".", path, top or name)
+                walk(sub, path + ".", above + name, top or name)
 
     walk(s["fields"], "", None, None)
     return out

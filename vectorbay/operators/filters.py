@@ -41,7 +41,7 @@ def with_parsed_filter(df: DataFrame, filter_col: str = "filter", prefix: str =
 
 def with_paths_map(points: DataFrame, payload_col: str = "payload", out: str = "pm",
                    guard: Column | None = None) -> DataFrame:
-    """Add a ``map<path, struct<type, json, elems>>`` of the payload (empty for null).
+    """Add the payload's values by place, see :func:`payload.paths_map` (empty for null).
 
     With ``guard``, only rows where the guard is non-null are parsed; the
     others get an empty map.
@@ -68,7 +68,7 @@ def _atom_matches(c: Column, a: Column) -> Column:
 
 def holds(c: Column, pm: Column) -> Column:
     """True when condition ``c`` holds for the payload map ``pm``; never null."""
-    v = F.element_at(pm, c["key"])
+    v = pl.value_at(pm, c["key"])
     atoms = F.when(v["type"] == "array", v["elems"]).otherwise(
         F.array(F.struct(v["type"].alias("type"), v["json"].alias("json"))))
     return F.coalesce(F.when(v.isNotNull(), F.exists(atoms, lambda a: _atom_matches(c, a))),

@@ -8,9 +8,10 @@ A write row is accepted when
 * its vector is present, has the collection's dimension and only finite
   elements,
 * its payload is null or a JSON object, and
-* its batch was not refused by strict schema enforcement: under ``strict``
-  one row that breaks its collection's payload schema refuses every row of
-  its ``batch_id``; ``warn`` and ``off`` (also a null mode) let rows through.
+* strict schema enforcement did not refuse it: under ``strict`` one row that
+  breaks its collection's payload schema refuses every row that its
+  ``batch_id`` holds for that collection, and none of the batch's other
+  collections; ``warn`` and ``off`` (also a null mode) let rows through.
 
 Among accepted rows the highest ``(batch_id, pos)`` per (workspace,
 collection, canonical id) wins and replaces the whole point. Rows that are
@@ -20,7 +21,7 @@ nothing.
 Plan shape: the registry side is tiny and is broadcast by the planner; the
 feed is scanned once, checked in a projection, and reduced by one hash
 aggregate on the point key with partial aggregation before the shuffle.
-Strict batches are found by a separate aggregate over only the rows of
+Strict refusals are found by a separate aggregate over only the rows of
 strict collections, so the payload helper runs on those rows alone.
 """
 
@@ -94,7 +95,7 @@ def annotate(writes: DataFrame, scopes: DataFrame) -> DataFrame:
 
 def _field_checks(f: Column, pm: Column) -> Column:
     """Violations of one declared field, as an array in check order."""
-    v = F.element_at(pm, f["path"])
+    v = F.element_at(pm, f["place"])
     parent = F.element_at(pm, F.coalesce(f["parent"], F.lit("")))
     reachable = f["parent"].isNull() | (parent["type"] == "object")
     missing = v.isNull() | (v["type"] == "null")
@@ -155,37 +156,38 @@ def with_violations(rows: DataFrame) -> DataFrame:
             .drop("_fields", "_paths"))
 
 
-def strict_violators(annotated: DataFrame) -> DataFrame:
-    """Rows of strict collections with a declared schema that break it."""
-    strict = annotated.where((F.col("mode") == "strict") & F.col("payload_schema").isNotNull())
-    return (with_violations(strict)
-            .where(F.size("violations") > 0)
-            .select("write_id", "batch_id"))
+def _strict_schema(annotated: DataFrame) -> DataFrame:
+    """Annotated rows whose ``payload_schema`` is null where nothing enforces it."""
+    return annotated.withColumn("payload_schema", F.when(F.col("mode") == "strict", F.col("payload_schema")))
 
 
-def refused_batches(annotated: DataFrame) -> DataFrame:
-    """Batch ids refused as a whole by strict enforcement."""
-    return strict_violators(annotated).select("batch_id").distinct()
+def strict_refusals(annotated: DataFrame) -> DataFrame:
+    """(batch_id, scope_id) pairs whose rows strict enforcement refuses."""
+    strict = _strict_schema(annotated).where(F.col("payload_schema").isNotNull())
+    return with_violations(strict).where(F.size("violations") > 0).select("batch_id", "scope_id").distinct()
 
 
 def classify(writes: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Every write row with its final ``reason`` (null when accepted)."""
+    """Every write row with its final ``reason`` (null when accepted).
+
+    ``strict_rejected`` tells whether strict enforcement refused the rows
+    that the row's batch holds for the row's collection.
+    """
     a = annotate(writes, scopes)
-    viol = strict_violators(a).select("write_id", F.lit(True).alias("_violates")).distinct()
-    refused = refused_batches(a).select("batch_id", F.lit(True).alias("_refused"))
-    a = a.join(viol, ["write_id"], "left").join(refused, ["batch_id"], "left")
+    refused = strict_refusals(a).withColumn("_refused", F.lit(True))
+    a = with_violations(_strict_schema(a)).join(refused, ["batch_id", "scope_id"], "left")
     reason = (F.when(F.col("row_reason").isNotNull(), F.col("row_reason"))
-              .when(F.col("_violates"), F.lit("SCHEMA_VIOLATION"))
+              .when(F.size("violations") > 0, F.lit("SCHEMA_VIOLATION"))
               .when(F.col("_refused"), F.lit("BATCH_REJECTED")))
     return a.withColumn("reason", reason).withColumn(
-        "strict_rejected", F.coalesce(F.col("_refused"), F.lit(False))).drop("_violates", "_refused")
+        "strict_rejected", F.coalesce(F.col("_refused"), F.lit(False))).drop("violations", "_refused")
 
 
 def accepted_rows(writes: DataFrame, scopes: DataFrame) -> DataFrame:
     """Accepted write rows, copies included, with canonical id and scope config."""
     a = annotate(writes, scopes)
     ok = a.where(F.col("row_reason").isNull())
-    return ok.join(refused_batches(a), ["batch_id"], "left_anti")
+    return ok.join(strict_refusals(a), ["batch_id", "scope_id"], "left_anti")
 
 
 def latest_per_point(rows: DataFrame, keys: list[str], order: list[str],
@@ -219,7 +221,11 @@ def upsert_quarantine(writes: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def upsert_report(writes: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Per batch: distinct rows, how many were saved and failed, and strict refusal."""
+    """Per batch: distinct rows, how many were saved and failed, and strict refusal.
+
+    ``strict_rejected`` is true when strict enforcement refused the batch's
+    rows of at least one collection.
+    """
     c = classify(writes, scopes).dropDuplicates(["write_id"])
     return c.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("total"),

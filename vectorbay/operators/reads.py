@@ -148,7 +148,7 @@ def count_estimate(accepted: DataFrame) -> DataFrame:
 def count_by_field(points: DataFrame, key: str = "category") -> DataFrame:
     """Points per JSON value of a payload key, skipping missing, null, empty-string and nested values."""
     p = filters.with_paths_map(points)
-    v = F.element_at(F.col("pm"), F.lit(key))
+    v = pl.value_at(F.col("pm"), F.lit(key))
     keep = v.isNotNull() & v["type"].isin("string", "integer", "float", "boolean") & \
         ~((v["type"] == "string") & (v["text"] == ""))
     return (p.where(keep).groupBy("workspace", "collection", v["json"].alias("value"))

@@ -21,7 +21,7 @@ def schema_profile(points: DataFrame) -> DataFrame:
     """Per collection, path and type: presence of the path and share of the type."""
     totals = points.groupBy("workspace", "collection").agg(F.count(F.lit(1)).alias("_all"))
     typed = points.select("workspace", "collection",
-                          F.explode(pl.payload_paths(F.col("payload"))).alias("p")) \
+                          F.explode(pl.types_by_path(F.col("payload"))).alias("p")) \
         .where(F.col("p.type") != "null") \
         .select("workspace", "collection", F.col("p.path").alias("path"), F.col("p.type").alias("type"))
     counts = typed.groupBy("workspace", "collection", "path", "type").agg(

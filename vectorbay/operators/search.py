@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorbay.functions import ids, vectors
+from vectorbay.functions import payload as pl
 from vectorbay.operators import filters
 from vectorbay.operators.common import broadcast_if, size_and_max, sized_broadcast
 
@@ -191,7 +192,7 @@ def knn_join_keyed(requests: DataFrame, points: DataFrame, scopes: DataFrame,
     reqs = reqs.select("query_id", F.col("workspace").alias("q_workspace"),
                        F.col("scope").alias("q_scope"), F.col("vector").alias("q_vector"), "metric")
     cands = point_candidates(points).withColumn(
-        "category", F.element_at(F.col("pm"), F.lit(key))["text"]).where(F.col("category").isNotNull())
+        "category", pl.value_at(F.col("pm"), F.lit(key))["text"]).where(F.col("category").isNotNull())
     pairs = score_pairs(pair_candidates(reqs, cands.drop("pm"), "collection"))
     hits = ranked(pairs, "point_id", k, part=["query_id", "category"])
     return hits.select("query_id", "category", F.col("_rn").cast("int").alias("rank"),

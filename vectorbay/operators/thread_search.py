@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorbay.functions import vectors
-from vectorbay.operators.threads import THREAD_KEY, annotate_messages, thread_registry
+from vectorbay.operators.threads import THREAD_KEY, annotate_messages, thread_registry, trimmed
 from vectorbay.session import reliable_checkpoint_dir
 
 BLOCK_SIZE = 4096  # messages in a block
@@ -89,7 +89,7 @@ def thread_search(writes: DataFrame, threads: DataFrame, k: int = 10, block_size
     placed = messages.join(sizes, "thread_key").withColumn("own", F.pmod(F.xxhash64("seq"), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rest = ["metric", "seq", "vector"]
-    questions = placed.where(F.lower(F.trim("role")) == "user").select(
+    questions = placed.where(F.lower(trimmed(F.col("role"))) == "user").select(
         "thread_key", F.col("own").alias("asking"), every.alias("asked"), F.lit(True).alias("asks"), *rest)
     candidates = placed.select(
         "thread_key", every.alias("asking"), F.col("own").alias("asked"), F.lit(False).alias("asks"), *rest)

@@ -43,8 +43,8 @@ def upsert_stream(spark: SparkSession, data_dir: str, work_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the point-write feed into current collection state under ``work_dir``.
 
-    Each micro-batch is classified like the batch ingest (strict batches
-    are refused whole; the rows of one batch_id arrive together), and its
+    Each micro-batch is classified like the batch ingest (the rows of
+    one batch_id arrive together, so strict refusals are complete), and its
     accepted and refused rows are written to their micro-batch folders.
     Returns the current points, also written to ``work_dir/current``.
     """
