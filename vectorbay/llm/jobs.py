@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorbay.llm import (bpe, chat, decontamination, quality, secret_scan, simhash, substrings, topk, toxicity,
-                           training, warc)
+from vectorbay.llm import (bpe, chat, decontamination, merkle, near_vectors, quality, secret_scan, simhash, spelling,
+                           substrings, topk, toxicity, training, warc)
 from vectorbay.session import reliable_checkpoint_dir
 from vectorbay.sources.tables import read
 
@@ -130,3 +130,25 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"))
+
+
+def spelling_forms(documents: DataFrame) -> DataFrame:
+    """The words of all texts, each with the frequent word that it may be a misspelling of."""
+    return spelling.spelling_variants(documents).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def manifest_check(documents: DataFrame, presented: DataFrame) -> DataFrame:
+    """Proof of every document in a new manifest, and whether the row ``presented`` for it is the same."""
+    folder = new_folder(documents.sparkSession, "manifest")
+    merkle.write_manifest(documents, folder)
+    found = merkle.read_proofs(documents.sparkSession, folder, presented)
+    siblings = F.array_join(F.flatten(F.transform("proof", lambda step: step["siblings"])), "")
+    told = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                        merkle.folded(F.col("presented_leaf"), F.col("proof")).alias("folded_root"))
+    return told.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies, their group, and whether it is the one to keep."""
+    found = near_vectors.near_vectors(read(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
