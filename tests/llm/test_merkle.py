@@ -36,7 +36,7 @@ def test_nodes_lie_where_the_formula_says():
         assert log[-1] == climb(names)[0]
 
 
-@pytest.mark.parametrize("block_levels", [1, 5])
+@pytest.mark.parametrize("block_levels", [1, 4])
 def test_proofs_match_whole_trees(spark, scratch_dir, monkeypatch, block_levels):
     monkeypatch.setattr(merkle, "BLOCK_LEVELS", block_levels)
     rows = [(i, "web", "en", 3, f"Text {i}") for i in range(73)] + [(100 + i, None, None, None, None) for i in range(9)]

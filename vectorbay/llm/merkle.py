@@ -21,7 +21,7 @@ from vectorbay.operators.common import global_positions, sized_broadcast
 from vectorbay.session import reliable_checkpoint_dir
 
 FANOUT = 8  # children of a node
-BLOCK_LEVELS = 5  # levels that a builder adds to a block of FANOUT ** BLOCK_LEVELS nodes
+BLOCK_LEVELS = 4  # levels that a builder adds to a block of FANOUT ** BLOCK_LEVELS nodes
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")  # columns under a leaf's digest, in this order
 
 STEP = "struct<place:int,siblings:array<string>>"
