@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vectorbay.llm.components import connected_components
 from vectorbay.llm.simhash import forest
-from vectorbay.operators.common import global_positions
+from vectorbay.operators.common import global_positions, sized_broadcast
 from vectorbay.session import reliable_checkpoint_dir
 
 SIGNS = 63  # random projections in a key
@@ -117,11 +117,11 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     length = F.sqrt(F.aggregate("mean", F.lit(0.0), lambda s, x: s + x * x))
     angle = F.acos(F.least(F.lit(1.0), dot / length))
     core = F.coalesce(angle <= math.acos(threshold) / 2 - SLACK, F.lit(False))
-    told = units.join(means, "root").select("node", "v", "copies", "root", core.alias("core")).checkpoint()
+    told = units.join(sized_broadcast(means), "root").select("node", "v", "copies", "root", core.alias("core")).checkpoint()
     sizes = told.groupBy("root").agg(
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count("*") / BLOCK).alias("blocks"), F.ceil(F.count_if(~F.col("core")) / BLOCK).alias("outer_blocks"))
-    sized = told.join(sizes, "root")
+    sized = told.join(sized_broadcast(sizes), "root")
     sure = sized.where("core").select("node", (F.col("core_copies") - F.col("copies")).alias("n"))
 
     # small groups share a task; the blocks of a large one meet pairwise
@@ -178,7 +178,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     grouped = vectors.join(connected_components(edges), "node").checkpoint()
     links = count_links(grouped.select("node", "v", "copies", "root"), threshold)
     firsts = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    near = grouped.select("node", "root").join(firsts, "root").join(links, "node").select("node", "n", "component_id")
+    near = grouped.select("node", "root").join(sized_broadcast(firsts), "root").join(links, "node").select("node", "n", "component_id")
     found = vectors.join(near, "node", "left").select(
         "v", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
     return marked.join(found, F.col("_v") == F.col("v"), "left").select(
