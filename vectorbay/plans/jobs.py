@@ -8,11 +8,13 @@ that a job accepts beyond those two have defaults and are keyword-only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vectorbay.operators import (approximate, edits, export, filters, ingest, memory, reads, schema,
-                                 search, threads, usage, validation)
+                                 search, stored_index, threads, usage, validation)
 from vectorbay.operators import thread_search as similar_messages
 from vectorbay.sources.tables import read
+from vectorbay.streaming.common import work_folder
 
 
 def _writes(spark, data_dir):
@@ -406,7 +408,7 @@ def ivf_index_build(spark: SparkSession, data_dir: str, *, cells: int = 16) -> D
     return approximate.ivf_index_build(_points(spark, data_dir), cells)
 
 
-def search_approximate(spark: SparkSession, data_dir: str, *, cells: int = 16) -> DataFrame:
+def search_approximate(spark: SparkSession, data_dir: str, *, cells: int = approximate.SEARCH_CELLS) -> DataFrame:
     """Hits of the inexact requests from the IVF index."""
     return approximate.search_approximate(_requests(spark, data_dir), _points(spark, data_dir),
                                           _scopes(spark, data_dir), cells)
@@ -418,7 +420,7 @@ def search_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _scopes(spark, data_dir))
 
 
-def search_recall(spark: SparkSession, data_dir: str, *, cells: int = 16) -> DataFrame:
+def search_recall(spark: SparkSession, data_dir: str, *, cells: int = approximate.SEARCH_CELLS) -> DataFrame:
     """Recall of both approximate methods per inexact request."""
     return approximate.search_recall(_requests(spark, data_dir), _points(spark, data_dir),
                                      _scopes(spark, data_dir), cells)
@@ -430,3 +432,21 @@ def export_batches(spark: SparkSession, data_dir: str, *,
                    target_bytes: int = export.TARGET_BYTES) -> DataFrame:
     """Upload batch of every current point, packed greedily by size in id order."""
     return export.export_batches(_points(spark, data_dir), target_bytes)
+
+
+# ------------------------------------------------------- stored state
+
+CUT = "2026-03-01 00:00:00"  # default time between an earlier and a later state
+
+
+def stored_index_search(spark: SparkSession, data_dir: str, *, since: str = CUT) -> DataFrame:
+    """Hits of the inexact requests from a stored index.
+
+    The index is written from the rows before ``since`` and then brought up to date with the others.
+    """
+    rows = ingest.accepted_rows(_writes(spark, data_dir), _scopes(spark, data_dir))
+    folder = work_folder(spark, "stored_index")
+    early = F.col("written_at") < F.lit(since).cast("timestamp_ntz")
+    stored_index.update_index(ingest.current_points(rows.where(early)), folder)
+    stored_index.update_index(ingest.current_points(rows.where(~early)), folder)
+    return stored_index.search_index(_requests(spark, data_dir), _scopes(spark, data_dir), folder)
