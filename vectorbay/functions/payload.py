@@ -505,3 +505,38 @@ def fold_edits(payload: Column, edits: Column) -> Column:
     end the point; filters are checked against the payload as edited so far.
     """
     return _fold_udf(payload, edits)
+
+
+def _changed_object_one(text, changes):
+    if changes is None:
+        return text
+    last = {c["what"]: c for c in changes if c["what"] != "key"}
+    start = last["set"]["seq"] if "set" in last else -1
+    ok, value = jt.try_load(last["set"]["json"] if "set" in last else text)
+    if "merge" in last and last["merge"]["seq"] > start and not isinstance(value, dict):
+        value = {}
+    if not isinstance(value, dict):
+        return text
+    for c in changes:
+        if c["what"] == "key" and c["seq"] > start:
+            if c["json"] is None:
+                value.pop(c["key"], None)
+            else:
+                value[c["key"]] = jt.load(c["json"])
+    return jt.dump(value)
+
+
+@F.pandas_udf(T.StringType())
+def _changed_object_udf(text: pd.Series, changes: pd.Series) -> pd.Series:
+    return pd.Series([_changed_object_one(t, c) for t, c in zip(text, changes)], dtype=object)
+
+
+def changed_object(text: Column, changes: Column) -> Column:
+    """A JSON object after the latest change of each kind: ``array<struct<what, key, seq, json>>``.
+
+    ``set`` replaces the whole object and hides changes with a lower ``seq``;
+    ``key`` sets one key, or removes it where ``json`` is null; ``merge`` only
+    says that keys were merged, which makes an object of any other value. With
+    none of these to act on, the text stays as it is.
+    """
+    return _changed_object_udf(text, changes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorbay.operators import (approximate, edits, export, filters, ingest, memory, reads, schema,
-                                 search, stored_index, threads, usage, validation)
+                                 scope_edits, search, stored_index, threads, usage, validation)
 from vectorbay.operators import thread_search as similar_messages
 from vectorbay.sources.tables import read
 from vectorbay.streaming.common import work_folder
@@ -450,3 +450,21 @@ def stored_index_search(spark: SparkSession, data_dir: str, *, since: str = CUT)
     stored_index.update_index(ingest.current_points(rows.where(early)), folder)
     stored_index.update_index(ingest.current_points(rows.where(~early)), folder)
     return stored_index.search_index(_requests(spark, data_dir), _scopes(spark, data_dir), folder)
+
+
+def _scope_edits(spark, data_dir):
+    return read(spark, data_dir, "scope_edits")
+
+
+def memory_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memories and messages left after the edit feed of namespaces and threads, with their metadata."""
+    return scope_edits.publish_edited_scopes(
+        _memories(spark, data_dir), _messages(spark, data_dir, fill_ts=True), _scopes(spark, data_dir),
+        read(spark, data_dir, "threads"), _scope_edits(spark, data_dir), work_folder(spark, "memory_edits"))
+
+
+def namespace_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memories left after whole namespaces are dropped."""
+    kept = scope_edits.publish_without_namespaces(_memories(spark, data_dir), _scopes(spark, data_dir),
+                                                  _scope_edits(spark, data_dir), work_folder(spark, "namespaces"))
+    return kept.select("workspace", "namespace", "memory_id", "text", "metadata", "batch_id", "pos")
