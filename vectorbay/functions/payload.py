@@ -540,3 +540,18 @@ def changed_object(text: Column, changes: Column) -> Column:
     none of these to act on, the text stays as it is.
     """
     return _changed_object_udf(text, changes)
+
+
+def _comparable_one(text):
+    ok, value = jt.try_load(text)
+    return jt.comparable(value) if ok else text
+
+
+@F.pandas_udf(T.StringType())
+def _comparable_udf(s: pd.Series) -> pd.Series:
+    return s.map(_comparable_one)
+
+
+def comparable_json(col: Column) -> Column:
+    """The same text for equal JSON values, whatever their key order and spacing; null stays null."""
+    return _comparable_udf(col)

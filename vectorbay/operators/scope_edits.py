@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vectorbay.functions import ids
 from vectorbay.functions import payload as pl
 from vectorbay.session import reliable_checkpoint_dir
-from vectorbay.sources.published import publish_table, read_table
+from vectorbay.sources.published import publish_tables, read_table
 
 ENTRY_KEY = ["workspace", "kind", "name", "entry_id"]
 RESERVED_KEYS = {"namespace": ["text"], "thread": ["role", "content", "ts"]}  # metadata keys that edits may not name
@@ -154,25 +154,26 @@ def publish_edited_scopes(memories: DataFrame, messages: DataFrame, scopes: Data
     """
     spark = edits.sparkSession
     state = apply_scope_edits(entries(memories, messages), edits, registered_scopes(scopes, threads))
-    publish_table(state.entries, f"{folder}/entries")
-    left = read_table(spark, f"{folder}/entries")
+    left = state.entries.checkpoint()
 
     def edited(table: DataFrame, kind: str, name: str, entry_id: str) -> DataFrame:
-        rows = left.where(F.col("kind") == kind)
-        same = (table["workspace"].eqNullSafe(rows["workspace"]) & (table[name] == rows["name"])
-                & (table[entry_id] == rows["entry_id"]))
-        return table.join(rows, same).select(*[(rows if c == "metadata" else table)[c] for c in table.columns])
+        rows = left.where(F.col("kind") == kind).select(
+            F.col("workspace").alias("_ws"), F.col("name").alias("_name"), F.col("entry_id").alias("_id"), "metadata")
+        same = (F.col("workspace").eqNullSafe(F.col("_ws")) & (F.col(name) == F.col("_name"))
+                & (F.col(entry_id) == F.col("_id")))
+        return table.drop("metadata").join(rows, same).select(*table.columns)
 
     gone = state.dropped
-    for table, name in (
-            (edited(memories, "namespace", "namespace", "memory_id"), "memories"),
-            (edited(messages, "thread", "thread_name", "message_id"), "messages"),
-            (scopes.where("kind != 'namespace'").unionByName(
-                _without(scopes.where("kind = 'namespace'"), gone.where("kind = 'namespace'"))), "scopes"),
-            (_without(threads, gone.where("kind = 'thread'"), "thread_name"), "threads"),
-            (state.refused, "refused_edits")):
-        publish_table(table, f"{folder}/{name}")
-    return left
+    namespaces = _without(scopes.where("kind = 'namespace'"), gone.where("kind = 'namespace'"))
+    publish_tables({
+        "entries": left,
+        "memories": edited(memories, "namespace", "namespace", "memory_id"),
+        "messages": edited(messages, "thread", "thread_name", "message_id"),
+        "scopes": scopes.where("kind != 'namespace'").unionByName(namespaces),
+        "threads": _without(threads, gone.where("kind = 'thread'"), "thread_name"),
+        "refused_edits": state.refused,
+    }, folder)
+    return read_table(spark, folder, "entries")
 
 
 def publish_without_namespaces(memories: DataFrame, scopes: DataFrame, edits: DataFrame, folder: str) -> DataFrame:
@@ -187,7 +188,9 @@ def publish_without_namespaces(memories: DataFrame, scopes: DataFrame, edits: Da
     there = namespaces.select("workspace", "name", F.lit(True).alias("there")).distinct()
     told = named.join(there, named["workspace"].eqNullSafe(there["workspace"]) & (named["name"] == there["name"]), "left").select(
         "edit_id", named["workspace"], named["name"], F.coalesce("there", F.lit(False)).alias("existed"))
-    publish_table(told, f"{folder}/drops")
-    publish_table(scopes.where("kind != 'namespace'").unionByName(_without(namespaces, drops)), f"{folder}/scopes")
-    publish_table(_without(memories, drops, "namespace"), f"{folder}/memories")
-    return read_table(edits.sparkSession, f"{folder}/memories")
+    publish_tables({
+        "memories": _without(memories, drops, "namespace"),
+        "scopes": scopes.where("kind != 'namespace'").unionByName(_without(namespaces, drops)),
+        "drops": told,
+    }, folder)
+    return read_table(edits.sparkSession, folder, "memories")

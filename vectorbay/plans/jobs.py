@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorbay.operators import (approximate, edits, export, filters, ingest, memory, reads, schema,
-                                 scope_edits, search, stored_index, threads, usage, validation)
+from vectorbay.operators import (approximate, bulk_load, changes, edits, export, filters, ingest, memory, reads,
+                                 schema, scope_edits, search, similar, stored_index, threads, usage, validation)
 from vectorbay.operators import thread_search as similar_messages
+from vectorbay.sources.published import publish_tables, read_table
 from vectorbay.sources.tables import read
 from vectorbay.streaming.common import work_folder
 
@@ -468,3 +469,23 @@ def namespace_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = scope_edits.publish_without_namespaces(_memories(spark, data_dir), _scopes(spark, data_dir),
                                                   _scope_edits(spark, data_dir), work_folder(spark, "namespaces"))
     return kept.select("workspace", "namespace", "memory_id", "text", "metadata", "batch_id", "pos")
+
+
+def memory_consolidate(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
+    """Groups of similar memories in each namespace, with the newest of each to keep."""
+    return similar.consolidate(_memories(spark, data_dir), threshold)
+
+
+def point_changes(spark: SparkSession, data_dir: str, *, since: str = CUT) -> DataFrame:
+    """Points added, changed or removed after ``since``; the change set is also published with its contents."""
+    found = changes.point_changes(ingest.accepted_rows(_writes(spark, data_dir), _scopes(spark, data_dir)),
+                                  _edits(spark, data_dir), since)
+    folder = work_folder(spark, "point_changes")
+    publish_tables({"changes": found}, folder)
+    return read_table(spark, folder, "changes").drop("vector", "payload")
+
+
+def document_import(spark: SparkSession, data_dir: str, *, dimension: int = 64) -> DataFrame:
+    """Points of a new collection loaded from the documents and their embeddings."""
+    return bulk_load.import_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "embeddings"),
+                                      work_folder(spark, "document_import"), dimension=dimension)

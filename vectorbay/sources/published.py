@@ -58,24 +58,27 @@ def _digest(df: DataFrame) -> str:
     return "-".join(str(x or 0) for x in sums)
 
 
-def publish_table(df: DataFrame, folder: str) -> bool:
-    """Make the rows of ``df`` the content of the table in ``folder``; False if they were that already.
+def publish_tables(tables: dict[str, DataFrame], folder: str) -> bool:
+    """Make ``tables`` the content of ``folder``, all in one step; False if they were that already.
 
-    The rows are stored before they are compared, so ``df`` is worked out once.
+    The rows are stored before they are compared, so each table is worked out once.
     """
-    spark = df.sparkSession
-    part = write_part(df, folder)
-    digest = _digest(spark.read.parquet(part_path(folder, part)))
+    spark = next(iter(tables.values())).sparkSession
+    listed = []
+    for name, df in tables.items():
+        part = write_part(df, folder)
+        listed.append((name, part, _digest(spark.read.parquet(part_path(folder, part)))))
     last = published(spark, folder)
-    if last is not None and last.first()["digest"] == digest:
+    if last is not None and {(r["name"], r["digest"]) for r in last.collect()} == {(n, d) for n, _, d in listed}:
         return False
-    publish(spark.createDataFrame([(part, digest)], "part string, digest string"), folder)
+    publish(spark.createDataFrame(listed, "name string, part string, digest string"), folder)
     return True
 
 
-def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest version of a table written by :func:`publish_table`."""
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The newest version of a table written by :func:`publish_tables`."""
     last = published(spark, folder)
-    if last is None:
-        raise ValueError(f"no published table in {folder}")
-    return spark.read.parquet(part_path(folder, last.first()["part"]))
+    found = [] if last is None else last.where(F.col("name") == name).collect()
+    if not found:
+        raise ValueError(f"no published table {name} in {folder}")
+    return spark.read.parquet(part_path(folder, found[0]["part"]))
