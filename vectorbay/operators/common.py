@@ -52,6 +52,17 @@ def max_int(df: DataFrame, expr, default: int = 0) -> int:
     return default if v is None else int(v)
 
 
+def first_of_each(df: DataFrame, group_cols: list[str], order: Column, n: int) -> DataFrame:
+    """The ``n`` rows of each group that come first in ``order``.
+
+    The bound is a literal, so every task keeps at most ``n`` rows of a group before the shuffle.
+    """
+    from pyspark.sql import Window
+
+    place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(order))
+    return df.withColumn("_place", place).where(F.col("_place") <= F.lit(n)).drop("_place")
+
+
 def global_positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = None,
                      parts: int | None = None, out: str = "position") -> DataFrame:
     """Add a 0-based ``out`` position in ``order_cols`` order (within ``group_cols``).

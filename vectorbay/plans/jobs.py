@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorbay.operators import (approximate, bulk_load, changes, edits, export, filters, ingest, memory, reads,
-                                 schema, scope_edits, search, similar, stored_index, threads, usage, validation)
+from vectorbay.operators import (approximate, bulk_load, changes, edits, export, filter_matrix, filters, ingest,
+                                 memory, reads, schema, scope_edits, search, similar, stored_index, threads, usage, validation)
 from vectorbay.operators import thread_search as similar_messages
 from vectorbay.sources.published import publish_tables, read_table
 from vectorbay.sources.tables import read
@@ -489,3 +489,15 @@ def document_import(spark: SparkSession, data_dir: str, *, dimension: int = 64)
     """Points of a new collection loaded from the documents and their embeddings."""
     return bulk_load.import_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "embeddings"),
                                       work_folder(spark, "document_import"), dimension=dimension)
+
+
+def filter_composed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each tenant's filters every point of a collection passes."""
+    return filter_matrix.filter_composed(_requests(spark, data_dir), _points(spark, data_dir), _scopes(spark, data_dir))
+
+
+def filtered_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of points that match each request's filter, from stored summaries."""
+    folder = work_folder(spark, "count_summaries")
+    filter_matrix.write_summaries(_points(spark, data_dir), folder)
+    return filter_matrix.estimate_counts(_requests(spark, data_dir), _scopes(spark, data_dir), folder)
