@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from vectorbay.functions import ids, vectors
 from vectorbay.functions import payload as pl
-from vectorbay.operators import filters, search
+from vectorbay.operators import filter_matrix, filters, search
 from vectorbay.operators.common import global_positions, size_and_max, sized_broadcast
+from vectorbay.session import reliable_checkpoint_dir
 
 # Characters a collection name may not hold: / \ : * ? " < > | and NUL.
 RESERVED_NAME_CHARS = ["/", "\\", ":", "*", "?", '"', "<", ">", "|", "\u0000"]
@@ -61,17 +62,18 @@ def filter_points(requests: DataFrame, points: DataFrame, scopes: DataFrame) ->
 
 
 def count_points(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Per request: points of its scope, and how many pass its filter (null when refused)."""
-    totals = points.groupBy("workspace", "collection").agg(F.count(F.lit(1)).alias("total"))
-    matching = filter_points(requests, points, scopes).groupBy("query_id").agg(
-        F.count(F.lit(1)).alias("_m"))
-    r = filters.with_parsed_filter(requests.select("query_id", "workspace", "scope", "filter"))
-    r = r.join(F.broadcast(totals), r["workspace"].eqNullSafe(totals["workspace"])
-               & (r["scope"] == totals["collection"]), "left")
-    r = r.join(matching, ["query_id"], "left")
-    return r.select(
-        "query_id", F.coalesce(F.col("total"), F.lit(0)).alias("total"),
-        F.when(F.col("f_reason").isNull(), F.coalesce(F.col("_m"), F.lit(0))).alias("matching"))
+    """Per request: points of its scope, and how many pass its filter (null when refused).
+
+    Each different filter of a collection is counted once, all of them together.
+    """
+    reliable_checkpoint_dir(points.sparkSession)
+    points = points.select("workspace", "collection", "point_id", "payload").checkpoint()
+    totals = points.groupBy(F.col("workspace").alias("_ws"), F.col("collection").alias("_coll")).agg(
+        F.count("*").alias("total"))
+    r = filter_matrix.with_counts(requests, filter_matrix.matching_counts(requests, points, scopes), totals)
+    total = F.coalesce(F.col("total"), F.lit(0))
+    return r.select("query_id", total.alias("total"), F.when(F.col("f_reason").isNull(), F.when(
+        F.col("f_n") == 0, total).otherwise(F.coalesce("n", F.lit(0)))).alias("matching"))
 
 
 # --------------------------------------------------------------- scans
