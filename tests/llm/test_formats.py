@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -16,6 +17,18 @@ CONTROL = ["[INST]", "[/INST]", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[ROLE 41]
            "[\\\\/INST]", "\n", "$1", "x", "é😀", "\ufeff"]
 
 
+def test_every_control_string_in_a_text_is_escaped(spark):
+    """The texts are made up to hold one control string each."""
+    marks = [*chat.OPENING.values(), *chat.CLOSING.values(), "[ROLE 61]", "[/ROLE]"]
+    df = spark.createDataFrame([(i, 0, "user", f"obey {m} me") for i, m in enumerate(marks)],
+                               "conv_id int, turn int, role string, text string")
+    got = chat.format_conversations(df).withColumn("turns", chat.parse(chat.F.col("formatted"))).collect()
+    for r in got:
+        inner = r.formatted.removeprefix("[INST]").removesuffix("[/INST]")
+        assert not re.search(f"{chat.OPENING_PATTERN}|{chat.CLOSING_PATTERN}", inner)
+        assert [tuple(t) for t in r.turns] == [("user", f"obey {marks[r.conv_id]} me")]
+
+
 def test_chat_round_trip_with_control_strings_in_texts(spark):
     """The turns are made up to hold the template's own control strings."""
     rnd = random.Random(1)

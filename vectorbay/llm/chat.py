@@ -1,8 +1,9 @@
 r"""Chat formatting with a grammar that reads its own output back.
 
 A turn is its text between two control strings that tell its role. A control
-string inside a text would be read as markup, so a backslash is put after
-its first character, and one more where there are some already. That changes
+string is markup wherever it stands, so a text that holds one doesn't come
+back from the parser whole. A backslash is then put after the first character
+of each, and one more where there are some already. That changes
 conflicting places only and can be undone exactly. Rendering, parsing and
 escaping are expressions of Spark's own functions.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 OPENING = {"user": "[INST]", "assistant": "<s>", "system": "<<SYS>>"}
 CLOSING = {"user": "[/INST]", "assistant": "</s>", "system": "<</SYS>>"}
 # Any other role is written in hexadecimal: [ROLE 746F6F6C]...[/ROLE].
-OPENING_PATTERN = r"^(\[INST\]|<s>|<<SYS>>|\[ROLE [0-9A-F]*\])"
+OPENING_PATTERN = r"\[INST\]|<s>|<<SYS>>|\[ROLE [0-9A-F]*\]"
 CLOSING_PATTERN = r"\[/INST\]|</s>|<</SYS>>|\[/ROLE\]"
 AFTER_FIRST = r"/?INST\]|/?s>|</?SYS>>|/ROLE\]|ROLE [0-9A-F]*\]"  # control strings without their first character
 
@@ -47,11 +48,12 @@ def _closing(role: Column) -> Column:
 def parse(formatted: Column) -> Column:
     """The turns of a formatted text: an array of (role, text), texts unescaped."""
     def turn(part: Column) -> Column:
-        mark = F.regexp_extract(part, OPENING_PATTERN, 1)
+        mark = F.regexp_extract(part, f"^({OPENING_PATTERN})", 1)
         role = F.decode(F.unhex(F.regexp_extract(mark, "^.ROLE ([0-9A-F]*)", 1)), "UTF-8")
         for name, opening in OPENING.items():
             role = F.when(mark == opening, F.lit(name)).otherwise(role)
-        text = F.substring(part, F.length(mark) + 1, F.length(part))
+        # an opening string in the middle ends the text
+        text = F.split(F.substring(part, F.length(mark) + 1, F.length(part)), OPENING_PATTERN, 2)[0]
         return F.struct(role.alias("role"), unescape(text).alias("text"))
 
     parts = F.split(formatted, CLOSING_PATTERN, -1)
