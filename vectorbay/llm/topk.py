@@ -48,7 +48,7 @@ def top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
     """(query id, id, score) of each query's ``k`` best candidates, ties to the smaller id.
 
     Vectors hold integers. Where products are too large for exact floats,
-    all candidates are evaluated in 64-bit integers, which wrap around.
+    all candidates are evaluated in integers of any size.
     """
     out = []
     largest = max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0))
@@ -70,7 +70,8 @@ def top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
         while at < len(order) and (len(best) < k or bound[order[at]] >= best[-1]):
             chunk = order[at:at + step]
             chunk = chunk[ids[chunk] != query_id]
-            scores = (real[chunk] @ real_queries[row]).astype(np.int64) if exact else (vectors[chunk] * q).sum(axis=1)
+            scores = (real[chunk] @ real_queries[row]).astype(np.int64) if exact else (
+                vectors[chunk].astype(object) * q.astype(object)).sum(axis=1)
             best_ids, best = np.concatenate([best_ids, ids[chunk]]), np.concatenate([best, scores])
             keep = np.lexsort((best_ids, -best.astype(object) if not exact else -best))[:k]
             best_ids, best = best_ids[keep], best[keep]
