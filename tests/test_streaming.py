@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import same_rows
 from vectorbay.operators import ingest, threads, usage
+from vectorbay.sources import merged
 from vectorbay.sources.tables import read
 from vectorbay.streaming import jobs as streams
 
@@ -67,7 +68,7 @@ def test_stream_upsert_keeps_higher_batch_over_later_arrival(spark, sf001, scrat
     for tbl, name in reversed(parts):  # highest batches arrive first
         pq.write_table(tbl, name)
         streams.upsert_stream(spark, data, work)
-    got = spark.read.parquet(os.path.join(work, streams.CURRENT))
+    got = streams.upsert_stream(spark, data, work)  # nothing new
     want = ingest.collection_upsert(read(spark, sf001, "point_writes"), read(spark, sf001, "scopes"))
     cols = ["workspace", "collection", "point_id", "batch_id", "pos"]
     same_rows(got.toPandas(), want.toPandas(), cols)
@@ -126,3 +127,15 @@ def test_stream_request_rate_counts_rows_on_time(spark, sf001, scratch_dir):
         assert n <= up[k]
     for k, n in low.items():
         assert k in got.set_index(key).index
+
+
+def test_a_merge_rewrites_changed_buckets_only(spark, scratch_dir):
+    ddl = "w string, k int, v string, seq bigint"
+    def merge(rows):
+        return merged.merge_latest(spark.createDataFrame(rows, ddl), scratch_dir, ["w", "k"], ["seq"], buckets=16)
+    assert len(merge([(None, k, "a", 1) for k in range(200)])) == 16
+    assert merge([(None, k, "b", 1) for k in range(200)]) == [] and merge([(None, 5, "old", 0)]) == []
+    assert len(merge([(None, 5, "c", 2), (None, 6, "old", 0)])) == 1 == len(merge([("", 5, "d", 1)]))
+    got = sorted((r.w is not None, r.k, r.v, r.seq) for r in merged.read_merged(
+        spark, scratch_dir, spark.createDataFrame([], ddl).schema).collect())
+    assert got == [(False, k, "c" if k == 5 else "a", 2 if k == 5 else 1) for k in range(200)] + [(True, 5, "d", 1)]

@@ -6,10 +6,10 @@ stops; calling it again with the same ``work_dir`` resumes from the
 checkpoint and processes only new files. Results are read back from the
 job's output folders, so they equal the batch jobs over the same input.
 
-Ingest jobs keep an append-only log of accepted rows, one folder per
-micro-batch; the current table is the latest row per key over that log,
-the same reduction as the batch ingest, so a replayed or late-arriving
-batch can never beat a higher (batch_id, pos) or write_id.
+Ingest jobs merge each micro-batch into the current table, which rewrites
+only the buckets that the batch changes (see :mod:`vectorbay.sources.merged`).
+The highest (batch_id, pos) or write_id per key stays, as in the batch
+ingest, so a replayed or late-arriving batch never beats a newer row.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vectorbay.operators import ingest, threads, usage
+from vectorbay.operators.edits import POINT_KEY
+from vectorbay.sources.merged import merge_latest, read_merged
 from vectorbay.sources.tables import read, table_path
 from vectorbay.streaming.common import (file_stream, read_epochs, run_until_caught_up,
                                         work_folder, write_epoch)
 
-ACCEPTED = "accepted"  # per-micro-batch folders of accepted rows
 QUARANTINE = "quarantine"  # per-micro-batch folders of refused rows
-CURRENT = "current"  # the current table written after the stream caught up
+CURRENT = "current"  # the current table, merged with every micro-batch
 
 
 def _start(stream: DataFrame, work_dir: str, handle, output_mode: str = "append"):
@@ -44,20 +45,18 @@ def upsert_stream(spark: SparkSession, data_dir: str, work_dir: str,
     """Stream the point-write feed into current collection state under ``work_dir``.
 
     Each micro-batch is classified like the batch ingest (the rows of
-    one batch_id arrive together, so strict refusals are complete), and its
-    accepted and refused rows are written to their micro-batch folders.
-    Returns the current points, also written to ``work_dir/current``.
+    one batch_id arrive together, so strict refusals are complete). Its
+    accepted rows are merged into the current points in ``work_dir/current``,
+    which are returned, and refused rows go to their micro-batch's folder.
     """
     scopes = read(spark, data_dir, "scopes")
     writes = file_stream(spark, table_path(data_dir, "point_writes"), max_files_per_trigger)
-    acc_dir, q_dir = os.path.join(work_dir, ACCEPTED), os.path.join(work_dir, QUARANTINE)
+    current, q_dir = os.path.join(work_dir, CURRENT), os.path.join(work_dir, QUARANTINE)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         c = ingest.classify(batch, scopes).cache()
         try:
-            write_epoch(c.where(F.col("reason").isNull()).select(
-                "workspace", "collection", "cid", "vector", "payload", "batch_id", "pos",
-                "written_at", "write_id"), acc_dir, epoch_id)
+            merge_latest(ingest.current_points(c.where(F.col("reason").isNull())), current, POINT_KEY, ["batch_id", "pos"])
             write_epoch(c.where(F.col("reason").isNotNull()).select(
                 "write_id", "batch_id", "pos", "workspace", "collection", "point_id", "reason")
                 .dropDuplicates(["write_id"]), q_dir, epoch_id)
@@ -65,16 +64,11 @@ def upsert_stream(spark: SparkSession, data_dir: str, work_dir: str,
             c.unpersist()
 
     run_until_caught_up(_start(writes, work_dir, handle))
-    schema = T.StructType([
+    return read_merged(spark, current, T.StructType([
         T.StructField("workspace", T.StringType()), T.StructField("collection", T.StringType()),
-        T.StructField("cid", T.StringType()), T.StructField("vector", T.ArrayType(T.FloatType())),
+        T.StructField("point_id", T.StringType()), T.StructField("vector", T.ArrayType(T.FloatType())),
         T.StructField("payload", T.StringType()), T.StructField("batch_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()), T.StructField("written_at", T.TimestampNTZType()),
-        T.StructField("write_id", T.LongType())])
-    current = ingest.current_points(read_epochs(spark, acc_dir, schema))
-    out = os.path.join(work_dir, CURRENT)
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+        T.StructField("pos", T.IntegerType()), T.StructField("written_at", T.TimestampType())]))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,32 +87,25 @@ def message_stream(spark: SparkSession, data_dir: str, work_dir: str,
     """
     reg = read(spark, data_dir, "threads")
     writes = file_stream(spark, table_path(data_dir, "message_writes"), max_files_per_trigger)
-    acc_dir, q_dir = os.path.join(work_dir, ACCEPTED), os.path.join(work_dir, QUARANTINE)
+    current, q_dir = os.path.join(work_dir, CURRENT), os.path.join(work_dir, QUARANTINE)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         a = threads.annotate_messages(batch, reg).cache()
         try:
             now = F.lit(float(time.time()))
-            write_epoch(a.where(F.col("reason").isNull()).select(
-                "workspace", "thread_name", "cid", "role", "content",
-                F.coalesce(F.col("ts"), now).alias("ts"), "metadata", "write_id"),
-                acc_dir, epoch_id)
+            merge_latest(threads.latest_messages(a.where(F.col("reason").isNull()), now), current,
+                         ["workspace", "thread_name", "message_id"], ["seq"])
             write_epoch(a.where(F.col("reason").isNotNull()).select(
                 "write_id", "workspace", "thread_name", "message_id", "reason"), q_dir, epoch_id)
         finally:
             a.unpersist()
 
     run_until_caught_up(_start(writes, work_dir, handle))
-    schema = T.StructType([
+    return read_merged(spark, current, T.StructType([
         T.StructField("workspace", T.StringType()), T.StructField("thread_name", T.StringType()),
-        T.StructField("cid", T.StringType()), T.StructField("role", T.StringType()),
+        T.StructField("message_id", T.StringType()), T.StructField("role", T.StringType()),
         T.StructField("content", T.StringType()), T.StructField("ts", T.DoubleType()),
-        T.StructField("metadata", T.StringType()), T.StructField("write_id", T.LongType())])
-    current = threads.latest_messages(read_epochs(spark, acc_dir, schema),
-                                      F.lit(None).cast("double"))
-    out = os.path.join(work_dir, CURRENT)
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+        T.StructField("seq", T.LongType()), T.StructField("metadata", T.StringType())]))
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
