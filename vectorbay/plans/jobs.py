@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorbay.operators import (approximate, bulk_load, changes, edits, export, filter_matrix, filters, ingest,
-                                 memory, reads, schema, scope_edits, search, similar, stored_index, threads, usage, validation)
+from vectorbay.operators import (approximate, bulk_load, changes, edits, export, filter_matrix, filters, id_pages,
+                                 ingest, memory, reads, schema, scope_edits, search, similar, stored_index, threads, usage, validation)
 from vectorbay.operators import thread_search as similar_messages
+from vectorbay.functions import ids
 from vectorbay.sources.published import publish_tables, read_table
 from vectorbay.sources.tables import read
 from vectorbay.streaming.common import work_folder
@@ -501,3 +502,11 @@ def filtered_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "count_summaries")
     filter_matrix.write_summaries(_points(spark, data_dir), folder)
     return filter_matrix.estimate_counts(_requests(spark, data_dir), _scopes(spark, data_dir), folder)
+
+
+def stored_page_reads(spark: SparkSession, data_dir: str, *, page_size: int = 10) -> DataFrame:
+    """A page of current points from the id of every point edit on, read from points stored in id order."""
+    folder = work_folder(spark, "id_pages")
+    id_pages.write_pages(_points(spark, data_dir), folder)
+    cursors = _edits(spark, data_dir).withColumn("cursor", ids.canonical_id(F.col("point_id"))).where("cursor is not null")
+    return id_pages.page_reads(cursors, folder, page_size)
