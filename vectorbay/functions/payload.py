@@ -555,3 +555,29 @@ def _comparable_udf(s: pd.Series) -> pd.Series:
 def comparable_json(col: Column) -> Column:
     """The same text for equal JSON values, whatever their key order and spacing; null stays null."""
     return _comparable_udf(col)
+
+
+def _nested_schema_one(fields):
+    root = {"type": "object"}
+    objects = {(): root}
+    for f in sorted(fields, key=lambda f: f["place"].split(jt.PLACE_SEPARATOR)):  # objects before what they hold
+        *above, name = f["place"].split(jt.PLACE_SEPARATOR)
+        if tuple(above) not in objects:
+            continue  # what is around it is mostly no object
+        spec = {"type": f["type"], "required": bool(f["required"])}
+        if f["element_type"] is not None:
+            spec["element_type"] = f["element_type"]
+        objects[tuple(above)].setdefault("fields", {})[name] = spec
+        if f["type"] == "object":
+            objects[*above, name] = spec
+    return jt.dump({"fields": root.get("fields", {})})
+
+
+@F.pandas_udf(T.StringType())
+def _nested_schema_udf(s: pd.Series) -> pd.Series:
+    return s.map(_nested_schema_one)
+
+
+def nested_schema(fields: Column) -> Column:
+    """A payload schema as JSON text from ``array<struct<place, type, required, element_type>>``."""
+    return _nested_schema_udf(fields)

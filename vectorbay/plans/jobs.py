@@ -510,3 +510,8 @@ def stored_page_reads(spark: SparkSession, data_dir: str, *, page_size: int = 10
     id_pages.write_pages(_points(spark, data_dir), folder)
     cursors = _edits(spark, data_dir).withColumn("cursor", ids.canonical_id(F.col("point_id"))).where("cursor is not null")
     return id_pages.page_reads(cursors, folder, page_size)
+
+
+def schema_adopt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload schema that each collection's points suggest, adopted as a new version."""
+    return schema.publish_adopted(_points(spark, data_dir), _scopes(spark, data_dir), work_folder(spark, "schemas"))
