@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vectorbay.functions import jsontext as jt
 from vectorbay.operators import filters, search
+from vectorbay.operators.blocks import meet_in_blocks
 from vectorbay.operators.common import first_of_each, sized_broadcast
 from vectorbay.sources.published import publish_tables, read_table
 
@@ -96,28 +97,12 @@ def evaluate(points: DataFrame, wanted: DataFrame, result: Callable[[pd.DataFram
     ``points`` holds workspace, collection, point_id and payload; ``wanted``
     holds workspace, collection, parsed ``conds`` and columns for ``result``.
     """
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn("_scope", F.to_json(F.struct(*_COLL)))  # leaves null out, so it differs from any name
-
-    points, wanted = keyed(points.select(*_COLL, "point_id", "payload")), keyed(wanted)
-    sheets = wanted.groupBy("_scope").agg(F.ceil(F.count("*") / FILTERS).alias("_sheets"))
-    blocks = points.groupBy("_scope").agg(F.ceil(F.count("*") / POINTS).alias("_blocks"))
-    sizes = sized_broadcast(sheets.join(blocks, "_scope"))
-
-    def each(count: str):
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
-    left = points.join(sizes, "_scope").select(
-        *points.columns, F.pmod(F.xxhash64("point_id"), "_blocks").alias("_block"), each("_sheets").alias("_sheet"))
-    right = wanted.join(sizes, "_scope").select(
-        *wanted.columns, F.pmod(F.xxhash64(F.to_json("conds")), "_sheets").alias("_sheet"), each("_blocks").alias("_block"))
-
     def run(p: pd.DataFrame, f: pd.DataFrame) -> pd.DataFrame:
         passing = ConditionIndex(list(f["conds"])).passing(list(p["payload"])) if len(f) else np.zeros((len(p), 0), bool)
         return result(p, f, passing)
 
-    key = ["_scope", "_block", "_sheet"]
-    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(run, schema)
+    dealt = wanted.select(F.xxhash64(F.to_json("conds")).alias("_mixed"), "*")
+    return meet_in_blocks(points.select("point_id", *_COLL, "payload"), dealt, _COLL, POINTS, FILTERS, run, schema)
 
 
 def requested_filters(requests: DataFrame, scopes: DataFrame) -> DataFrame:

@@ -155,16 +155,6 @@ def point_candidates(points: DataFrame, reqs: DataFrame | None = None,
     return filters.with_paths_map(p, guard=F.col("_need")).drop("_nws", "_nsc", "_need")
 
 
-def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Hits of every exact request on a collection: rank, point id, score and optional payload."""
-    reqs = answerable(requests, scopes, "collection", exact=True)
-    stats = request_stats(reqs)
-    hits = search(reqs, point_candidates(points, reqs, req_bytes=stats[0]), scope_col="collection",
-                  id_col="point_id", stats=stats)
-    return hits.select("query_id", "rank", "point_id", "score",
-                       F.when(F.col("with_payload"), F.col("payload")).alias("payload"))
-
-
 def search_metrics(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
     """The top-k hits of each exact request, each with its score under all four metrics."""
     reqs = answerable(requests, scopes, "collection", exact=True)

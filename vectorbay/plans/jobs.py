@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorbay.operators import (approximate, bulk_load, changes, edits, export, filter_matrix, filters, id_pages,
-                                 ingest, memory, reads, schema, scope_edits, search, similar, stored_index, threads, usage, validation)
-from vectorbay.operators import thread_search as similar_messages
 from vectorbay.functions import ids
+from vectorbay.operators import (approximate, block_search, bulk_load, changes, edits, export, filter_matrix, filters,
+                                 id_pages, ingest, memory, reads, schema, scope_edits, search, similar, stored_index,
+                                 threads, usage, validation)
+from vectorbay.operators import thread_search as similar_messages
 from vectorbay.sources.published import publish_tables, read_table
 from vectorbay.sources.tables import read
 from vectorbay.streaming.common import work_folder
@@ -119,7 +120,7 @@ def count_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits of every exact search request."""
-    return search.search_exact(_requests(spark, data_dir), _points(spark, data_dir),
+    return block_search.search_exact(_requests(spark, data_dir), _points(spark, data_dir),
                                _scopes(spark, data_dir))
 
 
@@ -515,3 +516,15 @@ def stored_page_reads(spark: SparkSession, data_dir: str, *, page_size: int = 10
 def schema_adopt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload schema that each collection's points suggest, adopted as a new version."""
     return schema.publish_adopted(_points(spark, data_dir), _scopes(spark, data_dir), work_folder(spark, "schemas"))
+
+
+def search_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search hits that the edit feed takes away, brings or moves."""
+    points = _points(spark, data_dir)
+    return block_search.search_impact(_requests(spark, data_dir), points, edits.apply_edit_feed(points, _edits(spark, data_dir)),
+                                      _scopes(spark, data_dir))
+
+
+def category_fill(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The likely category of every point without one, by its nearest labelled points."""
+    return block_search.category_fill(_points(spark, data_dir), _scopes(spark, data_dir), k)
