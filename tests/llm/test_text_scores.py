@@ -43,6 +43,36 @@ def test_exception_phrases_excuse_their_matches():
     assert matcher.evidence("You are trash, and the trash can is full")[1] == 1
 
 
+@pytest.mark.parametrize("word", ["ïdìot", "ｉｄｉｏｔ", "𝐈𝐝𝐢𝐨𝐭", "“Idiot”…", "idi\u200bot", "i\u0308diot", "іdіоt"])
+def test_disguised_letters_are_read_as_plain_ones(word):
+    assert toxicity.Matcher(toxicity.Lexicon({" idiot ": 5.0})).evidence(f"You {word} there")[1] == 1
+
+
+def test_accents_still_tell_words_apart():
+    matcher = toxicity.Matcher(toxicity.Lexicon({" péché ": 5.0}))
+    assert matcher.evidence("un péché")[1] == 1 and matcher.evidence("un peche")[1] == 0
+
+
+def test_exceptions_match_brute_force():
+    rnd = random.Random(7)
+    matcher = toxicity.Matcher(toxicity.Lexicon({" a ": 1.0, " b": 1.0}, exceptions=["a b", "c a c", "b b b"]))
+    for _ in range(200):
+        folded = toxicity.fold(" ".join(rnd.choice("abc") for _ in range(12)))
+        excused = [(i, i + len(p)) for p in map(toxicity.fold, matcher.lexicon.exceptions)
+                   for i in range(len(folded)) if folded.startswith(p, i)]
+        want = [(i, e) for e in matcher.lexicon.weights for i in range(len(folded)) if folded.startswith(e, i)
+                and not any(a <= i and i + len(e) <= b for a, b in excused)]
+        assert sorted(want) == sorted((i, e) for i, e, _ in matcher.matches(folded))
+
+
+def test_dictionary_draws_on_all_texts():
+    rnd = random.Random(8)
+    early = [sentence(rnd, 60).encode() for _ in range(400)]
+    late = [sentence(rnd, 60).upper().encode() for _ in range(400)]
+    found = quality._dictionary(early + late)
+    assert len(found) <= quality.DICTIONARY_BYTES and b"river" in found and b"RIVER" in found
+
+
 def test_copies_of_one_text_make_no_entries():
     texts = ["peculiar wording here"] * 50 + [sentence(random.Random(i), 8) for i in range(50)]
     assert not toxicity.learn_lexicon(texts, np.array([1.0] * 50 + [0.0] * 50)).weights

@@ -1,7 +1,7 @@
 """Quality scores from compression with dictionaries of good and bad text.
 
-Two zstandard dictionaries are built from labelled text, one of good and one
-of bad documents. A text is compressed with each, in short blocks, so that a
+Two zstandard dictionaries are trained on labelled text, one on good and one
+on bad documents. A text is compressed with each, in short blocks, so that a
 long text profits from the dictionary as much as a short one. The difference
 of the two compressed sizes, divided by their sum, is calibrated to a
 probability. What is compressed is the style of a text: letters are folded to
@@ -23,8 +23,8 @@ from vectorbay.llm.schemas import extended
 from vectorbay.llm.training import fit_logistic, probability, training_texts
 
 BLOCK_BYTES = 256  # text compressed at a time
-DICTIONARY_BYTES = 1 << 15
-EXCERPT_BYTES = 200  # of each training text that goes into a dictionary
+DICTIONARY_BYTES = 1 << 15  # zstandard picks the most useful segments of all training texts up to this size
+TRAIN_SEGMENT = 64  # bytes of text that training takes or leaves together
 LEVEL = 3
 KEEP_FROM = 0.3  # score from which a document counts as good
 REPEAT = "="  # stands for a word that repeats the one before it
@@ -61,7 +61,7 @@ class Scorer:
                 write_dict_id=False)
             if len(content) < 8:  # the shortest dictionary that zstandard takes
                 return zstandard.ZstdCompressor(compression_params=parameters)
-            d = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            d = zstandard.ZstdCompressionDict(content)  # trained, or raw content
             return zstandard.ZstdCompressor(dict_data=d, compression_params=parameters)
 
         self.model = model
@@ -83,15 +83,19 @@ class Scorer:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """Excerpts from the middle of the texts, each text once, up to the dictionary size."""
-    parts, size = [], 0
-    for t in dict.fromkeys(texts):
-        start = max(0, (len(t) - EXCERPT_BYTES) // 2)
-        parts.append(t[start:start + EXCERPT_BYTES])
-        size += len(parts[-1])
-        if size >= DICTIONARY_BYTES:
-            break
-    return b"\n".join(reversed(parts))[-DICTIONARY_BYTES:]
+    """A dictionary trained on all blocks of all texts, each text once.
+
+    Text that fits into the dictionary as a whole, or is too uniform to train on, is the dictionary itself.
+    """
+    texts = list(dict.fromkeys(texts))
+    whole = b"\n".join(texts)
+    if len(whole) > DICTIONARY_BYTES:
+        blocks = [t[i:i + BLOCK_BYTES] for t in texts for i in range(0, len(t), BLOCK_BYTES)]
+        try:
+            return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=TRAIN_SEGMENT, d=8).as_bytes()
+        except zstandard.ZstdError:
+            pass
+    return whole[-DICTIONARY_BYTES:]
 
 
 def learn_quality(texts: list[str], labels: np.ndarray) -> QualityModel:

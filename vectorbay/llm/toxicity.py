@@ -1,8 +1,10 @@
 """Toxicity scores from a weighted lexicon matched by Aho-Corasick.
 
-Text is folded first: lower case; look-alike letters of other alphabets, and
-digits or signs that stand for letters, become plain letters; invisible
-characters go; other ASCII characters become spaces. Lexicon entries are
+Text is folded first: lower case; look-alike letters of other alphabets,
+full-width and mathematical letters, and digits or signs that stand for
+letters, become plain letters; invisible characters go; punctuation and
+symbols become spaces. Accents tell words apart in many languages, so text is
+matched as it is and once more without them. Lexicon entries are
 whole words or word beginnings, each with a weight (its log-odds in toxic
 against clean training text). A match inside an exception phrase doesn't
 count. The summed weight is divided by a length term and calibrated to a
@@ -12,10 +14,13 @@ probability.
 from __future__ import annotations
 
 import math
-import re
+import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -32,22 +37,50 @@ LOOKALIKES = {
 }
 # Digits and signs written in place of letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
-INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 ASCII_FOLD = bytes.maketrans(
     bytes(range(128)),
     "".join(SUBSTITUTES.get(c, c if c.isalpha() else " ") for c in map(chr, range(128))).encode())
-OTHER_FOLD = str.maketrans({**LOOKALIKES, **dict.fromkeys(INVISIBLE, "")})
-OTHER = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}]")
 BEGINNINGS = (4, 5, 6, 8)  # lengths of the word beginnings considered as entries
 LENGTH_OFFSET = 200  # words added to a text's length before the sum is divided by its root
 
 
+class _Fold(dict):
+    """What each non-ASCII character becomes, worked out when it is first met."""
+
+    def __missing__(self, code: int) -> str:
+        c, kind = chr(code), unicodedata.category(chr(code))
+        plain = "".join(x for x in unicodedata.normalize("NFKD", c) if not unicodedata.combining(x)).lower()
+        if code < 128:
+            out = c
+        elif kind == "Cf" or "\u0300" <= c <= "\u036f":  # invisible, or an accent of the letter before it
+            out = ""
+        elif unicodedata.decomposition(c).startswith("<") and plain.isascii() and plain.isalnum():
+            out = plain
+        else:
+            out = LOOKALIKES.get(c, " " if kind[0] in "PSZ" else c)
+        self[code] = out
+        return out
+
+
+class _Unaccented(dict):
+    """The plain letter under the accents of each accented one; other characters stay."""
+
+    def __missing__(self, code: int) -> str:
+        base = unicodedata.normalize("NFD", chr(code))[0]
+        base = LOOKALIKES.get(base, base)
+        self[code] = base if base.isascii() else chr(code)
+        return self[code]
+
+
+OTHER_FOLD, UNACCENTED = _Fold(), _Unaccented()
+
+
 def fold(text: str) -> str:
     """Folded text between two spaces, so that every word starts after one."""
-    folded = text.lower().encode("utf-8", "replace").translate(ASCII_FOLD).decode()
-    if OTHER.search(folded):
+    folded = text.lower()
+    if not folded.isascii():
         folded = folded.translate(OTHER_FOLD)
-    return f" {folded} "
+    return f" {folded.encode('utf-8', 'replace').translate(ASCII_FOLD).decode()} "
 
 
 @dataclass
@@ -82,15 +115,20 @@ class Matcher:
         if not len(self.automaton):
             return []
         found, excused = [], []
-        for end, (entry, weight) in self.automaton.iter(folded):
+        hits = self.automaton.iter(folded)
+        if not folded.isascii() and (plain := folded.translate(UNACCENTED)) != folded:  # of the same length
+            hits = sorted({*hits, *self.automaton.iter(plain)}, key=itemgetter(0))
+        for end, (entry, weight) in hits:
             start = end + 1 - len(entry)
             if weight is None:
                 excused.append((start, end + 1))
             else:
                 found.append((start, entry, weight))
         if excused:
-            found = [m for m in found
-                     if not any(a <= m[0] and m[0] + len(m[1]) <= b for a, b in excused)]
+            excused.sort()
+            reach = list(accumulate((b for _, b in excused), max))  # of the phrases up to each one
+            before = [bisect_right(excused, start, key=itemgetter(0)) for start, _, _ in found]
+            found = [m for m, n in zip(found, before) if not n or reach[n - 1] < m[0] + len(m[1])]
         return found
 
     def evidence(self, text: str) -> tuple[float, int]:
