@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 from vectorbay.llm import decontamination, substrings
 from vectorbay.llm.automata import SuffixAutomaton
@@ -19,6 +20,19 @@ def test_matching_statistics_match_brute_force():
             automaton.add(k)
         for end, (_, size) in enumerate(automaton.matches(text), 1):
             assert size == max(n for n in range(end + 1) if any(text[end - n:end] in k for k in known))
+        limited = [(text[max(0, end - 3):end], state, size) for end, (state, size) in enumerate(automaton.matches(text, 3), 1)]
+        assert [size for _, _, size in limited] == [min(3, size) for _, size in automaton.matches(text)]
+        runs = {(run[-size:], state) for run, state, size in limited if size}
+        assert len(runs) == len({run for run, _ in runs})  # equal runs end in one state
+
+
+def test_time_grows_with_the_text_however_often_a_word_repeats():
+    def seconds(n):
+        start = time.process_time()
+        substrings.first_holders([(b"a " * n, 1), (b"a " * n + b"b", 2)], 13)
+        return time.process_time() - start
+
+    assert seconds(200_000) < 40 * seconds(20_000)
 
 
 def brute_repeats(rows, n):

@@ -2,86 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+
+NONE, UNKNOWN = -1, -2  # numbers of no token and of a token in no sequence
 
 
 class SuffixAutomaton:
     """Generalised suffix automaton: recognises every run of tokens of its sequences.
 
-    State 0 is the empty run. ``length[s]`` is the longest run of state s,
-    ``link[s]`` the state of its longest suffix that occurs elsewhere too,
-    and ``follow[s]`` maps the next token to the next state.
+    State 0 is the empty run. ``length[s]`` is the longest run of state s and
+    ``link[s]`` the state of its longest suffix that occurs elsewhere too.
+    Most states have one next token, so that is kept in two arrays, and only
+    further ones in dictionaries: a state takes some 20 bytes.
     """
 
     def __init__(self) -> None:
-        self.length = [0]
-        self.link = [-1]
-        self.follow: list[dict] = [{}]
+        self.number: dict = {}  # of each token
+        self.length, self.link = array("i", [0]), array("i", [-1])
+        self.token, self.target = array("i", [NONE]), array("i", [0])  # a next token's number and state
+        self.others: dict[int, dict[int, int]] = {}  # the same for a state's further next tokens
 
-    def _new(self, length: int, link: int, follow: dict) -> int:
-        self.length.append(length)
-        self.link.append(link)
-        self.follow.append(follow)
+    def _new(self, length: int) -> int:
+        for values, value in ((self.length, length), (self.link, 0), (self.token, NONE), (self.target, 0)):
+            values.append(value)
         return len(self.length) - 1
 
-    def _split(self, parent: int, token, child: int) -> int:
+    def _next(self, state: int, token: int) -> int | None:
+        if self.token[state] == token:
+            return self.target[state]
+        others = self.others.get(state)
+        return others.get(token) if others else None
+
+    def _lead(self, state: int, token: int, target: int) -> None:
+        if self.token[state] in (token, NONE):
+            self.token[state], self.target[state] = token, target
+        else:
+            self.others.setdefault(state, {})[token] = target
+
+    def _split(self, parent: int, token: int, child: int) -> int:
         """The state for ``parent`` + ``token`` alone, taken out of ``child`` where needed."""
         if self.length[child] == self.length[parent] + 1:
             return child
-        own = self._new(self.length[parent] + 1, self.link[child], dict(self.follow[child]))
+        own = self._new(self.length[parent] + 1)
+        self.link[own], self.token[own], self.target[own] = self.link[child], self.token[child], self.target[child]
+        if child in self.others:
+            self.others[own] = dict(self.others[child])
         self.link[child] = own
-        while parent >= 0 and self.follow[parent].get(token) == child:
-            self.follow[parent][token] = own
+        while parent >= 0 and self._next(parent, token) == child:
+            self._lead(parent, token, own)
             parent = self.link[parent]
         return own
 
-    def add(self, tokens: Iterable) -> list[int]:
-        """Add a sequence; returns the state of each of its prefixes, valid until the next add."""
-        states, last = [], 0
-        for token in tokens:
-            known = self.follow[last].get(token)
+    def add(self, tokens: Iterable) -> None:
+        """Add a sequence."""
+        last = 0
+        for word in tokens:
+            token = self.number.setdefault(word, len(self.number))
+            known = self._next(last, token)
             if known is not None:
                 last = self._split(last, token, known)
-            else:
-                state, parent = self._new(self.length[last] + 1, 0, {}), last
-                while parent >= 0 and token not in self.follow[parent]:
-                    self.follow[parent][token] = state
-                    parent = self.link[parent]
-                if parent >= 0:
-                    self.link[state] = self._split(parent, token, self.follow[parent][token])
-                last = state
-            states.append(last)
-        return states
-
-    def prefix_states(self, tokens: Iterable) -> list[int]:
-        """States of the prefixes of a sequence that was added before."""
-        states, state = [], 0
-        for token in tokens:
-            state = self.follow[state][token]
-            states.append(state)
-        return states
-
-    def by_length(self) -> list[int]:
-        """States from the longest runs to the shortest, so that links come after their sources."""
-        return sorted(range(1, len(self.length)), key=self.length.__getitem__, reverse=True)
+                continue
+            state, parent = self._new(self.length[last] + 1), last
+            while parent >= 0 and (known := self._next(parent, token)) is None:
+                self._lead(parent, token, state)
+                parent = self.link[parent]
+            if parent >= 0:
+                self.link[state] = self._split(parent, token, known)
+            last = state
 
-    def at_length(self, state: int, n: int) -> int:
-        """The state of the last ``n`` tokens of a match of at least ``n`` tokens ending in ``state``."""
-        while self.length[self.link[state]] >= n:
-            state = self.link[state]
-        return state
+    def matches(self, tokens: Sequence, limit: int | None = None) -> Iterator[tuple[int, int]]:
+        """Matching statistics: for each position, the state and length of the longest run ending there.
 
-    def matches(self, tokens: Sequence) -> Iterable[tuple[int, int]]:
-        """Matching statistics: for each position, the state and length of the longest run ending there."""
-        follow, link, length = self.follow, self.link, self.length
+        With a ``limit``, the state and length of its last ``limit`` tokens
+        where it is longer. The time grows with the number of tokens alone,
+        however long the runs are.
+        """
+        link, length, first, target, others = self.link, self.length, self.token, self.target, self.others
+        limit = limit or len(tokens)
         state = size = 0
-        for token in tokens:
-            after = follow[state].get(token)
-            while after is None and state:
+        for word in tokens:
+            token = self.number.get(word, UNKNOWN)
+            while True:
+                if first[state] == token:
+                    after = target[state]
+                else:
+                    after = others[state].get(token) if state in others else None
+                if after is not None or not state:
+                    break
                 state = link[state]
                 size = length[state]
-                after = follow[state].get(token)
             if after is not None:
                 state = after
-                size += 1
+                size = min(size + 1, limit)
+                while length[link[state]] >= size:
+                    state = link[state]
             yield state, size

@@ -46,27 +46,30 @@ class ItemIndex:
         self.automaton = SuffixAutomaton()
         texts = [(item, w) for item, text in items if (w := words(text))]
         self.shortest = min((min(window, len(w)) for _, w in texts), default=window)
-        self.vocabulary = {x for _, w in texts for x in w}
         for _, w in texts:
             self.automaton.add(w)
-        size = len(self.automaton.length)
-        self.items: list[set] = [set() for _ in range(size)]  # with a run of this state
-        self.short: list[list] = [[] for _ in range(size)]  # (length, item) of short items that end here
+        self.items: dict[int, frozenset | set] = {}  # items with a window of this state
+        self.short: dict[int, list] = {}  # (length, item) of short items that end here
+        one = {item: frozenset([item]) for item, _ in texts}  # most states have one item and share its set
         for item, w in texts:
-            states = self.automaton.prefix_states(w)
-            for state in states[window - 1:]:
-                self.items[state].add(item)
+            for state, size in self.automaton.matches(w, window):
+                if size == window:
+                    self._join(state, one[item])
             if len(w) < window:
-                state = self.automaton.at_length(states[-1], len(w))
-                self.short[state].append((len(w), item))
-        for state in self.automaton.by_length():
-            if self.items[state]:
-                self.items[self.automaton.link[state]] |= self.items[state]
-        self.has_short = [False] * size
-        for state in reversed(self.automaton.by_length()):
-            self.has_short[state] = bool(self.short[state]) or self.has_short[self.automaton.link[state]]
+                self.short.setdefault(state, []).append((len(w), item))
         self.stretch = re.compile(b"\x01{%d,}" % self.shortest)
 
+    def _join(self, state: int, own: frozenset) -> None:
+        """Add the one item in ``own`` to those of a state. States share frozen sets only."""
+        (item,) = own
+        known = self.items.get(state)
+        if known is None:
+            self.items[state] = own
+        elif item not in known:
+            if isinstance(known, frozenset):
+                known = self.items[state] = set(known)
+            known.add(item)
+
     def find(self, text: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Hit word ranges (start, end), in order and disjoint, and the items found.
 
@@ -75,21 +78,20 @@ class ItemIndex:
         """
         spans: list[tuple[int, int]] = []
         found: set = set()
-        automaton, link, n = self.automaton, self.automaton.link, self.window
-        for stretch in self.stretch.finditer(bytes(map(self.vocabulary.__contains__, text))):
+        link, n = self.automaton.link, self.window
+        for stretch in self.stretch.finditer(bytes(map(self.automaton.number.__contains__, text))):
             start, end = stretch.span()
-            for at, (state, size) in enumerate(automaton.matches(text[start:end]), start + 1):
+            for at, (state, size) in enumerate(self.automaton.matches(text[start:end], n), start + 1):
                 covered = 0
-                if size >= n:
+                if size == n:
                     covered = n
-                    found |= self.items[automaton.at_length(state, n)]
-                if self.has_short[state]:
-                    while state > 0:
-                        for length, item in self.short[state]:
-                            if length <= size:
-                                covered = max(covered, length)
-                                found.add(item)
-                        state = link[state]
+                    found |= self.items[state]
+                while self.short and state > 0:  # at most as many steps as a window has words
+                    for length, item in self.short.get(state, ()):
+                        if length <= size:
+                            covered = max(covered, length)
+                            found.add(item)
+                    state = link[state]
                 if covered:
                     first = at - covered
                     while spans and spans[-1][1] >= first:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorbay.llm.automata import SuffixAutomaton
+from vectorbay.llm.secret_scan import content_address
 
 ANCHOR_WORDS = 5  # words in a hashed group
 SHARD_WORDS = 20_000  # reference text in one automaton, unless one anchor has more
@@ -85,16 +86,12 @@ def first_holders(shard: list[tuple[bytes, int]], window: int) -> list[list[int]
     automaton, texts = SuffixAutomaton(), [t.split() for t, _ in shard]
     for t in texts:
         automaton.add(t)
-    first = [None] * len(automaton.length)
-    for t, (_, doc) in zip(texts, shard):
-        for state in automaton.prefix_states(t)[window - 1:]:
-            first[state] = doc if first[state] is None else min(doc, first[state])
-    for state in automaton.by_length():
-        link = automaton.link[state]
-        if first[state] is not None and automaton.length[link] >= window:
-            first[link] = first[state] if first[link] is None else min(first[state], first[link])
-    return [[first[automaton.at_length(state, window)] for state, size in automaton.matches(t) if size >= window]
-            for t in texts]
+    found = [[state for state, size in automaton.matches(t, window) if size == window] for t in texts]
+    first: dict[int, int] = {}
+    for states, (_, doc) in zip(found, shard):
+        for state in states:
+            first[state] = min(doc, first.get(state, doc))
+    return [[first[state] for state in states] for states in found]
 
 
 def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -108,24 +105,27 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     repeated rows are equal and don't remove each other's. Columns of these
     names are replaced.
 
-    Copies are merged first: each different text is searched once, for its
-    first document; a later document with the same text loses every window.
+    Copies are merged first, by the SHA-256 of their text: each different text
+    is searched once, for its first document; a later document with the same
+    text loses every window.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn("_text", F.unhex(content_address()))
     texts = docs.groupBy("_text").agg(F.min("doc_id").cast("bigint").alias("first_id"), F.first("text").alias("text"))
     # Two numbers a row, shuffled once for both uses below; equal filters let Spark see that they are the same.
-    places = (texts.where("first_id is not null").select("_text", "first_id", "text")
-              .mapInArrow(_anchor_rows(window), "_text bigint, anchor bigint")
-              .where("anchor is not null and _text is not null").repartition("anchor"))
-    shared = (places.groupBy("anchor").agg(F.min("_text").alias("low"), F.max("_text").alias("high"),
-                                           F.count("*").alias("n"))
-              .where("low < high").select("anchor", (F.col("n") > HOT_TEXTS).alias("hot")))
-    wanted = places.join(shared, "anchor").groupBy("_text").agg(
+    # The mark only brings anchors back to their text: two texts with one mark get each other's anchors as well,
+    # which costs a little work and changes no result.
+    texts = texts.withColumn("_mark", F.xxhash64("_text"))
+    places = (texts.where("first_id is not null").select("_mark", "text")
+              .mapInArrow(_anchor_rows(window), "_mark bigint, anchor bigint")
+              .where("anchor is not null and _mark is not null").repartition("anchor"))
+    shared = (places.groupBy("anchor").agg(F.count("*").alias("n"))  # a text has each of its anchors once
+              .where("n > 1").select("anchor", (F.col("n") > HOT_TEXTS).alias("hot")))
+    wanted = places.join(shared, "anchor").groupBy("_mark").agg(
         F.collect_set(F.when(~F.col("hot"), F.col("anchor"))).alias("some"),
         F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("many"))
 
-    runs = (texts.join(wanted, "_text", "left").where("some is not null").select("_text", "first_id", "text", "some", "many")
-            .mapInArrow(_run_rows(window), "_text bigint, first_id bigint, anchor bigint, start bigint, run binary"))
+    runs = (texts.where("first_id is not null").join(wanted, "_mark").select("_text", "first_id", "text", "some", "many")
+            .mapInArrow(_run_rows(window), "_text binary, first_id bigint, anchor bigint, start bigint, run binary"))
     references = (runs.groupBy("anchor", "run").agg(F.min("first_id").alias("first"), F.max("first_id").alias("last"))
                   .repartition("anchor").sortWithinPartitions("anchor"))
     holders = references.mapInArrow(_holders(window), "anchor bigint, content bigint, firsts array<bigint>")
@@ -135,7 +135,7 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                .join(holders, ["anchor", "content"]).select("_text", repeats.alias("at"))
                .where(F.size("at") > 0).groupBy("_text").agg(F.flatten(F.collect_list("at")).alias("repeats")))
     done = (texts.join(covered, "_text", "left").select("_text", "first_id", "text", "repeats")
-            .mapInArrow(_kept_rows(window), "_text bigint, first_id bigint, n_words bigint, n_removed bigint, "
+            .mapInArrow(_kept_rows(window), "_text binary, first_id bigint, n_words bigint, n_removed bigint, "
                                             "kept string, kept_digest string, whole string, whole_digest string"))
 
     joined = docs.join(done, "_text")
@@ -152,13 +152,13 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def _anchor_rows(window: int):
-    """(text hash, anchor) for every different anchor of each text."""
+    """(mark of the text, anchor) for every different anchor of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [np.unique(anchors(words(t.as_py()), window)) for t in b.column(2)]
+            found = [np.unique(anchors(words(t.as_py()), window)) for t in b.column(1)]
             keys = np.repeat(b.column(0).to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["_text", "anchor"])
+                [pa.array(keys), pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["_mark", "anchor"])
     return run
 
 
@@ -169,14 +169,14 @@ def _run_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             columns: list[list] = [[], [], [], [], []]
-            for text_hash, first, text, some, many in zip(*b.columns):
+            for digest, first, text, some, many in zip(*b.columns):
                 rows = list(segments(words(text.as_py()), window, some.values.to_numpy(), many.values.to_numpy()))
                 if rows:
-                    for column, values in zip(columns, ([text_hash.as_py()] * len(rows), [first.as_py()] * len(rows),
+                    for column, values in zip(columns, ([digest.as_py()] * len(rows), [first.as_py()] * len(rows),
                                                         *zip(*rows))):
                         column.extend(values)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])], names)
+                [pa.array(c, t) for c, t in zip(columns, [pa.binary(), *[pa.int64()] * 3, pa.binary()])], names)
     return run
 
 
