@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 NONE, UNKNOWN = -1, -2  # numbers of no token and of a token in no sequence
@@ -13,19 +12,21 @@ class SuffixAutomaton:
 
     State 0 is the empty run. ``length[s]`` is the longest run of state s and
     ``link[s]`` the state of its longest suffix that occurs elsewhere too.
-    Most states have one next token, so that is kept in two arrays, and only
-    further ones in dictionaries: a state takes some 20 bytes.
+    Most states have one next token, so that is kept in two lists, and only
+    further ones in dictionaries.
     """
 
     def __init__(self) -> None:
         self.number: dict = {}  # of each token
-        self.length, self.link = array("i", [0]), array("i", [-1])
-        self.token, self.target = array("i", [NONE]), array("i", [0])  # a next token's number and state
+        self.length, self.link = [0], [-1]
+        self.token, self.target = [NONE], [0]  # a next token's number and state
         self.others: dict[int, dict[int, int]] = {}  # the same for a state's further next tokens
 
     def _new(self, length: int) -> int:
-        for values, value in ((self.length, length), (self.link, 0), (self.token, NONE), (self.target, 0)):
-            values.append(value)
+        self.length.append(length)
+        self.link.append(0)
+        self.token.append(NONE)
+        self.target.append(0)
         return len(self.length) - 1
 
     def _next(self, state: int, token: int) -> int | None:
@@ -41,9 +42,7 @@ class SuffixAutomaton:
             self.others.setdefault(state, {})[token] = target
 
     def _split(self, parent: int, token: int, child: int) -> int:
-        """The state for ``parent`` + ``token`` alone, taken out of ``child`` where needed."""
-        if self.length[child] == self.length[parent] + 1:
-            return child
+        """A state for the runs of ``child`` that are no longer than those of ``parent`` + ``token``."""
         own = self._new(self.length[parent] + 1)
         self.link[own], self.token[own], self.target[own] = self.link[child], self.token[child], self.target[child]
         if child in self.others:
@@ -56,20 +55,35 @@ class SuffixAutomaton:
 
     def add(self, tokens: Iterable) -> None:
         """Add a sequence."""
+        number, length, link = self.number, self.length, self.link
+        first, target, others = self.token, self.target, self.others
         last = 0
         for word in tokens:
-            token = self.number.setdefault(word, len(self.number))
-            known = self._next(last, token)
-            if known is not None:
-                last = self._split(last, token, known)
-                continue
-            state, parent = self._new(self.length[last] + 1), last
-            while parent >= 0 and (known := self._next(parent, token)) is None:
-                self._lead(parent, token, state)
-                parent = self.link[parent]
-            if parent >= 0:
-                self.link[state] = self._split(parent, token, known)
-            last = state
+            token = number.setdefault(word, len(number))
+            state, parent, known = None, last, None
+            while parent >= 0:
+                if first[parent] == token:
+                    known = target[parent]
+                elif first[parent] == NONE:
+                    known = None
+                else:
+                    known = others[parent].get(token) if parent in others else None
+                if known is not None:
+                    break
+                if state is None:
+                    state = self._new(length[last] + 1)
+                if first[parent] == NONE:
+                    first[parent], target[parent] = token, state
+                else:
+                    others.setdefault(parent, {})[token] = state
+                parent = link[parent]
+            if known is not None and length[known] != length[parent] + 1:
+                known = self._split(parent, token, known)
+            if state is None:
+                last = known
+            else:
+                link[state] = known or 0
+                last = state
 
     def matches(self, tokens: Sequence, limit: int | None = None) -> Iterator[tuple[int, int]]:
         """Matching statistics: for each position, the state and length of the longest run ending there.

@@ -105,17 +105,18 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     repeated rows are equal and don't remove each other's. Columns of these
     names are replaced.
 
-    Copies are merged first, by the SHA-256 of their text: each different text
+    Copies are merged first, by 128 bits of their text's SHA-256: each different text
     is searched once, for its first document; a later document with the same
     text loses every window.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn("_text", F.unhex(content_address()))
+    docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn(
+        "_text", F.substring(F.unhex(content_address()), 1, 16))
     texts = docs.groupBy("_text").agg(F.min("doc_id").cast("bigint").alias("first_id"), F.first("text").alias("text"))
     # Two numbers a row, shuffled once for both uses below; equal filters let Spark see that they are the same.
     # The mark only brings anchors back to their text: two texts with one mark get each other's anchors as well,
     # which costs a little work and changes no result.
-    texts = texts.withColumn("_mark", F.xxhash64("_text"))
-    places = (texts.where("first_id is not null").select("_mark", "text")
+    mark = F.xxhash64("_text").alias("_mark")
+    places = (texts.where("first_id is not null").select(mark, "text")
               .mapInArrow(_anchor_rows(window), "_mark bigint, anchor bigint")
               .where("anchor is not null and _mark is not null").repartition("anchor"))
     shared = (places.groupBy("anchor").agg(F.count("*").alias("n"))  # a text has each of its anchors once
@@ -123,8 +124,9 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     wanted = places.join(shared, "anchor").groupBy("_mark").agg(
         F.collect_set(F.when(~F.col("hot"), F.col("anchor"))).alias("some"),
         F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("many"))
+    wanted = wanted.join(docs.where("doc_id is not null").select(mark, "_text").distinct(), "_mark").drop("_mark")
 
-    runs = (texts.where("first_id is not null").join(wanted, "_mark").select("_text", "first_id", "text", "some", "many")
+    runs = (texts.join(wanted, "_text", "left").where("some is not null").select("_text", "first_id", "text", "some", "many")
             .mapInArrow(_run_rows(window), "_text binary, first_id bigint, anchor bigint, start bigint, run binary"))
     references = (runs.groupBy("anchor", "run").agg(F.min("first_id").alias("first"), F.max("first_id").alias("last"))
                   .repartition("anchor").sortWithinPartitions("anchor"))
