@@ -109,8 +109,8 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     is searched once, for its first document; a later document with the same
     text loses every window.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn(
-        "_text", F.substring(F.unhex(content_address()), 1, 16))
+    docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256").withColumn(  # never null, or Spark adds filters that keep it from sharing a shuffle
+        "_text", F.coalesce(F.substring(F.unhex(content_address()), 1, 16), F.lit(b"")))
     texts = docs.groupBy("_text").agg(F.min("doc_id").cast("bigint").alias("first_id"), F.first("text").alias("text"))
     # Two numbers a row, shuffled once for both uses below; equal filters let Spark see that they are the same.
     # The mark only brings anchors back to their text: two texts with one mark get each other's anchors as well,
