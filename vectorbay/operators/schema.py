@@ -33,7 +33,7 @@ def schema_profile(points: DataFrame) -> DataFrame:
     counts = counts.withColumn("_present", F.sum("_n").over(w)) \
         .withColumn("_types", F.count(F.lit(1)).over(w))
     t = totals.withColumnRenamed("workspace", "_ws").withColumnRenamed("collection", "_coll")
-    j = counts.join(F.broadcast(t), counts["workspace"].eqNullSafe(t["_ws"])
+    j = counts.join(t, counts["workspace"].eqNullSafe(t["_ws"])
                     & (counts["collection"] == t["_coll"]))
     return j.select("workspace", "collection", "path", "type",
                     (F.col("_present") / F.col("_all")).alias("presence"),
@@ -60,7 +60,7 @@ def schema_drift(points: DataFrame, scopes: DataFrame) -> DataFrame:
         .select(F.col("s_workspace").alias("workspace"), F.col("s_name").alias("collection"),
                 F.col("f.path").alias("field"), F.col("f.type").alias("declared_type"),
                 F.col("f.required").alias("declared_required"))
-    reg = F.broadcast(reg.select("s_workspace", "s_name", "payload_schema", "_fields"))
+    reg = sized_broadcast(reg.select("s_workspace", "s_name", "payload_schema", "_fields"))
     owned = points.join(reg, points["workspace"].eqNullSafe(reg["s_workspace"])
                         & (points["collection"] == reg["s_name"]))
     checked = owned.withColumn("_paths", pl.payload_paths(F.col("payload"))).withColumn(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorbay.operators import ingest, reads
+from vectorbay.operators.common import sized_broadcast
 
 RATE_WINDOW = "1 minute"  # length of a rate window
 RATE_SLIDE = "10 seconds"  # step between rate windows, epoch aligned
@@ -69,7 +70,7 @@ def window_counts(log: DataFrame) -> DataFrame:
 
 def request_rate_report(log: DataFrame, tenants: DataFrame) -> DataFrame:
     """Per tenant and day: requests, peak sliding-minute count and windows over the cap."""
-    caps = F.broadcast(tenants.select("tenant_id", F.col("rate_per_minute").alias("cap")))
+    caps = sized_broadcast(tenants.select("tenant_id", F.col("rate_per_minute").alias("cap")))
     wc = window_counts(log).join(caps, ["tenant_id"], "left")
     per_day = wc.groupBy("tenant_id", F.to_date("window_start").alias("day")).agg(
         F.max("requests").alias("peak"),
@@ -84,8 +85,8 @@ def request_rate_report(log: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def over_cap(counts: DataFrame, tenants: DataFrame) -> DataFrame:
     """Windows whose count exceeds the tenant's per-minute cap (null caps never appear)."""
-    caps = F.broadcast(tenants.where(F.col("rate_per_minute").isNotNull())
-                       .select("tenant_id", F.col("rate_per_minute").cast("int").alias("cap")))
+    caps = sized_broadcast(tenants.where(F.col("rate_per_minute").isNotNull())
+                           .select("tenant_id", F.col("rate_per_minute").cast("int").alias("cap")))
     return counts.join(caps, ["tenant_id"]).where(F.col("requests") > F.col("cap")).select(
         "tenant_id", "window_start", "window_end", "requests", "cap")
 
@@ -98,7 +99,7 @@ def monthly_counts(log: DataFrame) -> DataFrame:
 
 def with_month_limit(counts: DataFrame, tenants: DataFrame) -> DataFrame:
     """Monthly counts with the tenant's monthly limit and the share used."""
-    lim = F.broadcast(tenants.select("tenant_id", F.col("max_requests_month").alias("limit")))
+    lim = sized_broadcast(tenants.select("tenant_id", F.col("max_requests_month").alias("limit")))
     j = counts.join(lim, ["tenant_id"], "left")
     return j.select("tenant_id", "month", "requests", F.col("limit").cast("long").alias("limit"),
                     pct(F.col("requests"), F.col("limit")).alias("pct"))
@@ -117,7 +118,7 @@ def usage_stats(tenants: DataFrame, scopes: DataFrame, points: DataFrame, log: D
     sized = points.withColumn("_bytes", reads.wire_bytes(F.col("vector"), F.col("payload")))
     per_coll = sized.groupBy("workspace", "collection").agg(
         F.count(F.lit(1)).alias("_points"), F.sum("_bytes").alias("_bytes"))
-    owned = per_coll.join(F.broadcast(reg), per_coll["workspace"].eqNullSafe(reg["s_workspace"])
+    owned = per_coll.join(sized_broadcast(reg), per_coll["workspace"].eqNullSafe(reg["s_workspace"])
                           & (per_coll["collection"] == reg["s_name"]))
     pts = owned.groupBy("tenant_id").agg(F.sum("_points").alias("points"),
                                          F.sum("_bytes").alias("_bytes"))
