@@ -119,8 +119,9 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     places = (texts.where("first_id is not null").select(mark, "text")
               .mapInArrow(_anchor_rows(window), "_mark bigint, anchor bigint")
               .where("anchor is not null and _mark is not null").repartition("anchor"))
-    shared = (places.groupBy("anchor").agg(F.count("*").alias("n"))  # a text has each of its anchors once
-              .where("n > 1").select("anchor", (F.col("n") > HOT_TEXTS).alias("hot")))
+    # A text has each of its anchors once. Reading a mark, never null, keeps the columns of both uses the same.
+    shared = (places.groupBy("anchor").agg(F.count("*").alias("n"), F.max("_mark").alias("mark"))
+              .where("n > 1 and mark is not null").select("anchor", (F.col("n") > HOT_TEXTS).alias("hot")))
     wanted = places.join(shared, "anchor").groupBy("_mark").agg(
         F.collect_set(F.when(~F.col("hot"), F.col("anchor"))).alias("some"),
         F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("many"))
