@@ -103,15 +103,16 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
               for size, g in sample.groupby("size")}
 
     def block(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+        # both sides need keys of one type: equal numbers of different types are dealt to different tasks
+        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
 
     def meet(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
             size = int(key[0])
-            found = top_k(left["vec_id"].to_numpy(), np.array(left["v"].tolist(), np.int64).reshape(-1, size),
-                          right["vec_id"].to_numpy(), np.array(right["v"].tolist(), np.int64).reshape(-1, size),
+            found = top_k(left["vec_id"].to_numpy(), np.array(left["v"].tolist(), np.int64).reshape(len(left), size),
+                          right["vec_id"].to_numpy(), np.array(right["v"].tolist(), np.int64).reshape(len(right), size),
                           pivots.get(size, np.empty((0, size))), k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
