@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vectorbay.functions import payload as pl
+from vectorbay.functions import vectors
 from vectorbay.functions.vectors import SIMILARITIES
 from vectorbay.operators import filters, ingest, search
 from vectorbay.operators.blocks import meet_in_blocks
@@ -22,8 +23,8 @@ from vectorbay.operators.common import sized_broadcast
 from vectorbay.operators.filter_matrix import ConditionIndex
 from vectorbay.session import reliable_checkpoint_dir
 
-CANDIDATES = 8192  # candidates in a block
-REQUESTS = 512  # requests in a block
+CANDIDATES = 16384  # candidates in a block
+REQUESTS = 2048  # requests in a block
 
 
 def scores(metric: str, vectors: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -60,18 +61,26 @@ def id_places(ids: pd.Series) -> np.ndarray:
     return places
 
 
-def search_blocks(reqs: DataFrame, cands: DataFrame, scope_col: str, id_col: str, carried: str) -> DataFrame:
+def search_blocks(reqs: DataFrame, cands: DataFrame, scope_col: str, id_col: str, carried: str | None = None,
+                  within: str | None = None, apart: bool = False) -> DataFrame:
     """Ranked hits of ``reqs`` among ``cands``, as :func:`search.search` gives them.
 
     ``reqs`` is :func:`search.answerable`. ``cands`` holds the scope's columns,
-    ``id_col``, ``vector``, ``payload`` for filters and the text ``carried``.
-    Returns query_id, rank, ``id_col``, score, ``carried`` and with_payload.
+    ``id_col``, ``vector``, ``payload`` for filters and the column ``carried``.
+    Both may hold a column ``within``, a part of the scope: a request then has
+    a row for each part that it searches, and with ``apart`` ranks each part on
+    its own. Returns query_id, q_vector, rank, ``id_col``, score, with_payload
+    and the named columns. Only numbers of rows travel with the scores; what
+    they stand for is fetched for the final hits.
     """
     reliable_checkpoint_dir(reqs.sparkSession)
-    reqs = reqs.checkpoint()
-    told = ["query_id", "skip_n", "top_k", "score_threshold", "metric", "with_payload"]
-    left = cands.select(id_col, "workspace", F.col(scope_col).alias("scope"), "vector", F.col("payload").alias("_payload"),
-                        F.col(carried).alias("_carried")).checkpoint()  # read twice: for block sizes and for blocks
+    parts = [within] if within else []
+    reqs = reqs.withColumn("_asked", F.monotonically_increasing_id()).checkpoint()
+    told = ["query_id", "_asked", "skip_n", "top_k", "score_threshold", "metric", *parts]
+    fetched = [F.col(carried).alias("_carried")] if carried else []
+    known = cands.select(id_col, "workspace", F.col(scope_col).alias("scope"), *parts, "vector", F.col("payload").alias("_payload"),
+                         F.monotonically_increasing_id().alias("_row"), *fetched).checkpoint()  # read for block sizes, blocks and hits
+    left = known.drop("_carried")
     right = reqs.select(*told, F.col("q_workspace").alias("workspace"), F.col("q_scope").alias("scope"), "q_vector", "f_conds")
 
     def best(c: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
@@ -89,20 +98,30 @@ def search_blocks(reqs: DataFrame, cands: DataFrame, scope_col: str, id_col: str
                 if len(rows) > bound:
                     rows = rows[order[rows] <= np.partition(order[rows], bound - 1)[bound - 1]]
                 rows = rows[np.lexsort((places[rows], order[rows]))][:bound]
-                hits = c[[id_col, "_carried"]].iloc[rows].assign(score=score[rows], _order=order[rows])
-                found.append(hits.assign(**{name: r[name].iloc[i] for name in told}))
-        columns = [*told, id_col, "_carried", "score", "_order"]
-        return pd.concat(found)[columns] if found else pd.DataFrame({name: [] for name in columns})
-
-    schema = (f"query_id bigint, skip_n int, top_k int, score_threshold double, metric string, with_payload boolean, "
-              f"{id_col} string, _carried string, score double, _order double")
-    hits = meet_in_blocks(left, right, ["workspace", "scope"], CANDIDATES, REQUESTS, best, schema)
+                found.append((np.full(len(rows), i), rows, score[rows], order[rows]))
+        if not found:
+            return pd.DataFrame({name: [] for name in [*told, id_col, "_row", "score", "_order"]})
+        asked, rows, score, order = (np.concatenate(x) for x in zip(*found))
+        hits = r[told].iloc[asked].reset_index(drop=True)
+        return hits.assign(**{id_col: c[id_col].to_numpy()[rows], "_row": c["_row"].to_numpy()[rows], "score": score, "_order": order})
+
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in reqs.select(*told).schema), f"{id_col} string",
+                        "_row bigint", "score double", "_order double"])
+    hits = meet_in_blocks(left, right, ["workspace", "scope", *parts], CANDIDATES, REQUESTS, best, schema)
     hits = hits.where(search.passes_threshold(F.col("metric"), F.col("score"), F.expr("nullif(score_threshold, double('NaN'))")))
     bound = search.request_stats(reqs)[1]
-    placed = search.ranked(hits, id_col, max(bound, 1))
-    return placed.where("_rn > skip_n and _rn <= skip_n + top_k").select(
-        "query_id", (F.col("_rn") - F.col("skip_n")).cast("int").alias("rank"), id_col, "score",
-        F.col("_carried").alias(carried), "with_payload")
+    placed = search.ranked(hits, id_col, max(bound, 1), ["query_id", *(parts if apart else [])])
+    placed = placed.where("_rn > skip_n and _rn <= skip_n + top_k").select(
+        "query_id", "_asked", (F.col("_rn") - F.col("skip_n")).cast("int").alias("rank"), id_col, "score", *parts, "_row")
+    if carried:
+        placed = placed.join(known.select("_row", F.col("_carried").alias(carried)), "_row")
+    return placed.join(reqs.select("_asked", "q_vector", "with_payload"), "_asked").drop("_asked", "_row")
+
+
+def _unfiltered(k: int) -> list[Column]:
+    """Request columns that ask for the ``k`` best candidates of all."""
+    return [F.lit(k).alias("top_k"), F.lit(0).alias("skip_n"), F.lit(None).cast("double").alias("score_threshold"),
+            F.lit(False).alias("with_payload"), F.array().cast(T.ArrayType(pl.COND_TYPE)).alias("f_conds")]
 
 
 def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -112,6 +131,40 @@ def search_exact(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> D
     return hits.select("query_id", "rank", "point_id", "score", F.when(F.col("with_payload"), F.col("payload")).alias("payload"))
 
 
+def search_metrics(requests: DataFrame, points: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The top-k hits of each exact request, each with its score under all four metrics."""
+    reqs = search.answerable(requests, scopes, "collection", exact=True).withColumns(
+        {"skip_n": F.lit(0), "score_threshold": F.lit(None).cast("double")})
+    hits = search_blocks(reqs, points, "collection", "point_id", "vector")
+    v, q = F.col("vector"), F.col("q_vector")
+    return hits.select("query_id", "point_id", vectors.cosine(v, q).alias("cosine"), vectors.dot(v, q).alias("dot"),
+                       vectors.euclidean(v, q).alias("euclidean"), vectors.manhattan(v, q).alias("manhattan"))
+
+
+def knn_join_keyed(requests: DataFrame, points: DataFrame, scopes: DataFrame, key: str = "category", k: int = 5) -> DataFrame:
+    """For each exact request, the k best points within each string value of a payload key.
+
+    Filter, threshold and offset of the request are not used; values are
+    compared as exact strings, and points whose value is missing or not a
+    string take no part.
+    """
+    reliable_checkpoint_dir(points.sparkSession)
+    a = search.annotate_requests(requests, scopes)
+    reqs = a.where((F.col("s_kind") == "collection") & F.col("exact")
+                   & (F.coalesce(F.col("reason"), F.lit("OK")).isin("OK", "FILTER", "BAD_LIMIT")))
+    reqs = reqs.select("query_id", F.col("workspace").alias("q_workspace"), F.col("scope").alias("q_scope"),
+                       F.col("vector").alias("q_vector"), "metric", *_unfiltered(k))
+    cands = filters.with_paths_map(points.select("workspace", "collection", "point_id", "vector", "payload")).select(
+        "workspace", "collection", "point_id", "vector", F.lit(None).cast("string").alias("payload"),
+        pl.value_at(F.col("pm"), F.lit(key))["text"].alias("category")).where("category is not null").checkpoint()
+    values = cands.select(F.col("workspace").alias("_ws"), F.col("collection").alias("_coll"),
+                          F.col("category").alias("_value")).distinct()
+    each = reqs.join(values, F.col("q_workspace").eqNullSafe(F.col("_ws")) & (F.col("q_scope") == F.col("_coll"))).select(
+        *reqs.columns, F.col("_value").alias("category"))
+    hits = search_blocks(each, cands, "collection", "point_id", within="category", apart=True)
+    return hits.select("query_id", "category", "rank", "point_id", "score")
+
+
 def search_impact(requests: DataFrame, points: DataFrame, edited: DataFrame, scopes: DataFrame) -> DataFrame:
     """Hits of the exact requests that ``edited`` points lose, gain or move against ``points``, with both ranks."""
     old, new = (search_exact(requests, p, scopes).select("query_id", "point_id", F.col("rank").alias(name))
@@ -138,8 +191,7 @@ def category_fill(points: DataFrame, scopes: DataFrame, k: int = 10, key: str =
                                                  & (F.col("collection") == F.col("s_name")))
     reqs = asked.select(
         "query_id", F.col("workspace").alias("q_workspace"), F.col("collection").alias("q_scope"), F.col("vector").alias("q_vector"),
-        F.lit(k).alias("top_k"), F.lit(0).alias("skip_n"), F.lit(None).cast("double").alias("score_threshold"),
-        F.lit(False).alias("with_payload"), "metric", F.array().cast(T.ArrayType(pl.COND_TYPE)).alias("f_conds"))
+        "metric", *_unfiltered(k))
     labelled = known.where("category is not null").select(
         "workspace", "collection", "point_id", "vector", F.lit(None).cast("string").alias("payload"), "category")
     hits = search_blocks(reqs, labelled, "collection", "point_id", "category")
