@@ -65,3 +65,16 @@ def test_estimates_stay_near_the_counts(tables, scratch_dir, size):
             assert got[r.query_id] == r.matching
         else:
             assert 0 <= got[r.query_id] <= r.total and abs(got[r.query_id] - r.matching) <= max(50, 0.05 * r.total)
+
+
+def test_payloads_are_read_once_for_all_filters(monkeypatch):
+    payloads = [json.dumps({"price": i, "tags": ["x", i % 3]}) for i in range(50)]
+    wanted = [{"must": [{"key": "price", "range": {"gte": i, "lt": 2 * i}}], "must_not": [{"key": "tags", "match": {"value": 1}}]}
+              for i in range(40)]
+    index = filter_matrix.ConditionIndex([filter_matrix.filters.pl.parse_filter_text(json.dumps(f))["conds"] for f in wanted])
+    read_texts, load = [], filter_matrix.jt.try_load
+    monkeypatch.setattr(filter_matrix.jt, "try_load", lambda text: read_texts.append(text) or load(text))
+    passing = index.over(payloads)
+    assert [passing(i).nonzero()[0].tolist() for i in range(40)] == [
+        [n for n in range(i, min(2 * i, 50)) if n % 3 != 1] for i in range(40)]
+    assert read_texts == payloads

@@ -1,11 +1,11 @@
 """Many filters against many points at once, without a row for each filter and point.
 
-Filters of a collection share their conditions, so each different condition is
-looked at once for a point: equality by a lookup of the point's value, ranges
-one by one. Whether the conditions hold is a matrix of points and conditions;
-whether filters pass follows from products with it. A task takes one block of
-points and one sheet of filters, so neither a hot collection nor a large set
-of requests ends up in one task.
+Filters of a collection share their conditions, so each point is read once for
+all of them: equality is a lookup of the point's value, and ranges are compared
+with the numbers of all points at a time. A filter then combines only the points
+that its own few conditions hold for. A task takes one block of points and one
+sheet of filters, so neither a hot collection nor a large set of requests ends
+up in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from vectorbay.sources.published import publish_tables, read_table
 
 POINTS = 8192  # points in a block
 FILTERS = 1024  # filters in a sheet
-ROWS = 2048  # payloads whose products are held at a time
+ROWS = 8192  # payloads whose values are held at a time
 SAMPLE = 2048  # points of a collection in its summary: 4.5 standard errors are 5% of the points
 
 _COLL = ["workspace", "collection"]
@@ -41,58 +41,86 @@ class ConditionIndex:
 
     def __init__(self, conds: list) -> None:
         self.equal: dict[str, dict[tuple, int]] = {}
-        self.ranges: dict[str, dict[tuple, int]] = {}
+        self.ranges: dict[int, tuple[str, tuple]] = {}
         numbers: dict[tuple, int] = {}
-        self.members = []
+        self.members: list[list[tuple[str, int]]] = [[] for _ in conds]
         for place, listed in enumerate(conds):
             for c in listed:
                 if c["op"] == "match":
                     what = ("number", c["vnum"]) if c["vtype"] == "number" else (c["vtype"], c["vjson"])
-                    held = self.equal
                 else:
                     what = tuple(None if pd.isna(c[b]) else c[b] for b in ("gte", "lte", "gt", "lt"))
-                    held = self.ranges
                 number = numbers.setdefault((c["op"], c["key"], what), len(numbers))
-                held.setdefault(c["key"], {})[what] = number
-                self.members.append((c["clause"], place, number))
-        self.filters, self.conditions = len(conds), len(numbers)
-
-    def holding(self, payload) -> set[int]:
-        """Numbers of the conditions that hold for a parsed payload."""
-        found = set()
-        for key in self.equal.keys() | self.ranges.keys():
-            value = jt.value_at(payload, key) if isinstance(payload, dict) else None
-            for x in value if isinstance(value, list) else [value]:
-                if x is None or x is jt.MISSING:
-                    continue
-                kind = jt.type_name(x)
-                if kind in ("object", "array", "null"):
-                    continue
-                number = self.equal.get(key, {}).get(_atom(kind, x))
-                if number is not None:
-                    found.add(number)
-                if kind in filters.NUMERIC:
-                    n = float(x)
-                    found.update(i for (gte, lte, gt, lt), i in self.ranges.get(key, {}).items()
-                                 if (gte is None or n >= gte) and (lte is None or n <= lte)
-                                 and (gt is None or n > gt) and (lt is None or n < lt))
-        return found
+                if c["op"] == "match":
+                    self.equal.setdefault(c["key"], {})[what] = number
+                else:
+                    self.ranges[number] = (c["key"], what)
+                self.members[place].append((c["clause"], number))
+
+    def over(self, payloads: list[str | None]) -> Callable[[int], np.ndarray]:
+        """A function that tells which of ``payloads`` pass the filter at a place of the list.
+
+        Each payload is read once. The payloads that a range holds for are
+        looked up in the numbers at its key when a filter asks for them.
+        """
+        equal: dict[int, list[int]] = {}
+        numbers: dict[str, tuple[list[int], list[float]]] = {key: ([], []) for key, _ in self.ranges.values()}
+        keys = self.equal.keys() | numbers.keys()
+        for row, text in enumerate(payloads if keys else []):
+            payload = jt.try_load(text)[1]
+            if not isinstance(payload, dict):
+                continue
+            for key in keys:
+                value = jt.value_at(payload, key)
+                for x in value if isinstance(value, list) else [value]:
+                    if x is None or x is jt.MISSING:
+                        continue
+                    kind = jt.type_name(x)
+                    if kind in ("object", "array", "null"):
+                        continue
+                    if key in self.equal and (number := self.equal[key].get(_atom(kind, x))) is not None:
+                        equal.setdefault(number, []).append(row)
+                    if key in numbers and kind in filters.NUMERIC:
+                        numbers[key][0].append(row)
+                        numbers[key][1].append(float(x))
+        found = {number: np.array(rows, np.int64) for number, rows in equal.items()}
+        known = {key: (np.array(rows, np.int64), np.array(values, np.float64)) for key, (rows, values) in numbers.items()}
+
+        def holding(number: int) -> np.ndarray:
+            if number not in self.ranges:
+                return found.get(number, np.empty(0, np.int64))
+            key, (gte, lte, gt, lt) = self.ranges[number]
+            rows, values = known[key]
+            inside = np.ones(len(rows), bool)
+            for bound, within in ((gte, np.greater_equal), (lte, np.less_equal), (gt, np.greater), (lt, np.less)):
+                if bound is not None:
+                    inside &= within(values, bound)
+            return rows[inside]
+
+        def passing(place: int) -> np.ndarray:
+            passed, chosen = np.ones(len(payloads), bool), None
+            for clause, number in self.members[place]:
+                if clause == "must_not":
+                    passed[holding(number)] = False
+                elif clause == "must":
+                    held = np.zeros(len(payloads), bool)
+                    held[holding(number)] = True
+                    passed &= held
+                else:
+                    chosen = np.zeros(len(payloads), bool) if chosen is None else chosen
+                    chosen[holding(number)] = True
+            return passed if chosen is None else passed & chosen
+
+        return passing
 
     def passing(self, payloads: list[str | None]) -> np.ndarray:
         """Which payloads (rows) pass which filters (columns)."""
-        wanted = {c: np.zeros((self.conditions, self.filters), np.float32) for c in ("must", "must_not", "should")}
-        for clause, place, number in self.members:
-            wanted[clause][number, place] = 1
-        must, should = wanted["must"], wanted["should"]
-        out = np.zeros((len(payloads), self.filters), bool)
+        out = np.zeros((len(self.members), len(payloads)), bool)
         for start in range(0, len(payloads), ROWS):
-            some = payloads[start:start + ROWS]
-            held = np.zeros((len(some), self.conditions), np.float32)
-            for row, text in enumerate(some):
-                held[row, list(self.holding(jt.try_load(text)[1]))] = 1
-            out[start:start + ROWS] = ((held @ must == must.sum(axis=0)) & (held @ wanted["must_not"] == 0)
-                                       & ((held @ should > 0) | (should.sum(axis=0) == 0)))
-        return out
+            passing = self.over(payloads[start:start + ROWS])
+            for place in range(len(self.members)):
+                out[place, start:start + ROWS] = passing(place)
+        return out.T
 
 
 def evaluate(points: DataFrame, wanted: DataFrame, result: Callable[[pd.DataFrame, pd.DataFrame, np.ndarray], pd.DataFrame],
