@@ -65,3 +65,20 @@ def test_impact_leads_from_old_hits_to_new(spark, sf001):
         else:
             state[key] = r.new_rank
     assert state == new != {} and len(new) < len(hits) + 1
+
+
+def test_products_find_all_candidates_that_may_be_best():
+    rng = np.random.default_rng(8)
+    columns = np.repeat(rng.normal(size=(24, 300)).astype(np.float32).astype(np.float64), 2, axis=1)  # each vector twice, so places tie
+    columns[:, :4] = 0
+    queries = np.concatenate([rng.normal(size=(5, 24)), np.zeros((1, 24)), columns.T[10:12] * 1e6])
+    norms = np.sqrt((columns * columns).sum(axis=0))
+    for metric in ("cosine", "dot", "euclidean", "manhattan"):
+        rough, wrong = block_search.rough_orders(metric, columns, norms, queries)
+        for query, row, slack in zip(queries, rough, wrong):
+            exact = block_search.scores(metric, columns, norms, query)
+            exact = -exact if metric in block_search.SIMILARITIES else exact
+            for k in (1, 7, 50):
+                may_be_best = row <= np.partition(row, k - 1)[k - 1] + 2 * slack
+                assert may_be_best[exact <= np.partition(exact, k - 1)[k - 1]].all()
+                assert may_be_best.sum() <= k + 4 or not query.any()  # the four zero vectors tie, as copies do

@@ -2,7 +2,8 @@
 
 A task takes a block of candidates and a block of requests of one scope and
 keeps each request's best candidates, so what leaves it is bounded by the
-requests. Scores are summed element by element, as the column expressions in
+requests. Matrix products find the candidates that may be among the best. The
+scores of these are then summed element by element, as the column expressions in
 :mod:`vectorbay.functions.vectors` do, so equal vectors tie exactly.
 """
 
@@ -23,8 +24,10 @@ from vectorbay.operators.common import sized_broadcast
 from vectorbay.operators.filter_matrix import ConditionIndex
 from vectorbay.session import reliable_checkpoint_dir
 
-CANDIDATES = 16384  # candidates in a block
-REQUESTS = 2048  # requests in a block
+CANDIDATES = 65536  # candidates in a block
+REQUESTS = 8192  # requests in a block
+AT_ONCE = 32  # requests whose products with a block of candidates are held at a time
+SLACK = 1e-12  # how far a product may be from the sum it stands for, as a share of the lengths; 64 dimensions need 1e-14
 
 
 def scores(metric: str, vectors: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -53,6 +56,27 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
+def rough_orders(metric: str, vectors: np.ndarray, norms: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values that put the columns of ``vectors`` into nearly the order of :func:`scores`, best first, for each of ``queries``.
+
+    Also returns by how much the values of each query may be wrong.
+    """
+    if metric == "manhattan":
+        return np.stack([scores(metric, vectors, norms, q) for q in queries]), np.zeros(len(queries))
+    lengths, longest = np.sqrt((queries * queries).sum(axis=1)), norms.max()
+    found = queries @ vectors
+    if metric == "euclidean":
+        found *= -2
+        found += norms * norms
+        return found, SLACK * (lengths + longest) ** 2
+    np.negative(found, out=found)
+    if metric == "dot":
+        return found, SLACK * lengths * longest
+    found *= np.divide(1, norms, out=np.zeros_like(norms), where=norms != 0)
+    found *= np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths != 0)[:, None]
+    return found, np.full(len(queries), SLACK)
+
+
 def id_places(ids: pd.Series) -> np.ndarray:
     """Place of each canonical id in the order of ids: integers by value, then UUIDs."""
     keys = ids.map(lambda i: (1, i) if len(i) == 36 else (0, i.zfill(16)))
@@ -77,30 +101,36 @@ def search_blocks(reqs: DataFrame, cands: DataFrame, scope_col: str, id_col: str
     parts = [within] if within else []
     reqs = reqs.withColumn("_asked", F.monotonically_increasing_id()).checkpoint()
     told = ["query_id", "_asked", "skip_n", "top_k", "score_threshold", "metric", *parts]
-    fetched = [F.col(carried).alias("_carried")] if carried else []
+    kept = {"vector": "vector", "payload": "_payload"}.get(carried, "_carried")
+    fetched = [F.col(carried).alias(kept)] if carried and kept == "_carried" else []
     known = cands.select(id_col, "workspace", F.col(scope_col).alias("scope"), *parts, "vector", F.col("payload").alias("_payload"),
                          F.monotonically_increasing_id().alias("_row"), *fetched).checkpoint()  # read for block sizes, blocks and hits
     left = known.drop("_carried")
     right = reqs.select(*told, F.col("q_workspace").alias("workspace"), F.col("q_scope").alias("scope"), "q_vector", "f_conds")
 
     def best(c: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(c) and len(r):
-            vectors = np.ascontiguousarray(np.stack(c["vector"]).astype(np.float64).T)
-            norms, places = _lengths(vectors), id_places(c[id_col])
-            filtered = [i for i, conds in enumerate(r["f_conds"]) if len(conds)]
-            passing = ConditionIndex([r["f_conds"].iloc[i] for i in filtered]).passing(list(c["_payload"])) if filtered else None
-            column = {row: i for i, row in enumerate(filtered)}
-            for i, (query, metric, bound) in enumerate(zip(r["q_vector"], r["metric"], r["skip_n"] + r["top_k"])):
-                score = scores(metric, vectors, norms, np.asarray(query, np.float64))
-                order = -score if metric in SIMILARITIES else score
-                rows = np.flatnonzero(passing[:, column[i]]) if i in column else np.arange(len(c))
-                if len(rows) > bound:
-                    rows = rows[order[rows] <= np.partition(order[rows], bound - 1)[bound - 1]]
-                rows = rows[np.lexsort((places[rows], order[rows]))][:bound]
-                found.append((np.full(len(rows), i), rows, score[rows], order[rows]))
-        if not found:
+        if not len(c) or not len(r):
             return pd.DataFrame({name: [] for name in [*told, id_col, "_row", "score", "_order"]})
+        found = []
+        vectors = np.ascontiguousarray(np.stack(c["vector"]).astype(np.float64).T)
+        norms, places = _lengths(vectors), id_places(c[id_col])
+        filtered = [i for i, conds in enumerate(r["f_conds"]) if len(conds)]
+        passing = ConditionIndex([r["f_conds"].iloc[i] for i in filtered]).over(list(c["_payload"])) if filtered else None
+        column = {row: i for i, row in enumerate(filtered)}
+        bounds = (r["skip_n"] + r["top_k"]).to_numpy()
+        for metric, alike in r.reset_index(drop=True).groupby("metric"):
+            for start in range(0, len(alike), AT_ONCE):
+                some = alike.iloc[start:start + AT_ONCE]
+                queries = np.stack(some["q_vector"]).astype(np.float64)
+                for i, query, rough, wrong in zip(some.index, queries, *rough_orders(metric, vectors, norms, queries)):
+                    rows = np.flatnonzero(passing(column[i])) if i in column else np.arange(len(c))
+                    if len(rows) > bounds[i]:
+                        rough = rough[rows]
+                        rows = rows[rough <= np.partition(rough, bounds[i] - 1)[bounds[i] - 1] + 2 * wrong]
+                    score = scores(metric, vectors[:, rows], norms[rows], query)
+                    order = -score if metric in SIMILARITIES else score
+                    first = np.lexsort((places[rows], order))[:bounds[i]]
+                    found.append((np.full(len(first), i), rows[first], score[first], order[first]))
         asked, rows, score, order = (np.concatenate(x) for x in zip(*found))
         hits = r[told].iloc[asked].reset_index(drop=True)
         return hits.assign(**{id_col: c[id_col].to_numpy()[rows], "_row": c["_row"].to_numpy()[rows], "score": score, "_order": order})
@@ -114,7 +144,7 @@ def search_blocks(reqs: DataFrame, cands: DataFrame, scope_col: str, id_col: str
     placed = placed.where("_rn > skip_n and _rn <= skip_n + top_k").select(
         "query_id", "_asked", (F.col("_rn") - F.col("skip_n")).cast("int").alias("rank"), id_col, "score", *parts, "_row")
     if carried:
-        placed = placed.join(known.select("_row", F.col("_carried").alias(carried)), "_row")
+        placed = placed.join(known.select("_row", F.col(kept).alias(carried)), "_row")
     return placed.join(reqs.select("_asked", "q_vector", "with_payload"), "_asked").drop("_asked", "_row")
 
 
