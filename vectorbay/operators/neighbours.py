@@ -10,8 +10,8 @@ whole group and no (item, item) pair is ever a row:
 2. every item is sent once as a query of its own block and once as a
    candidate to every query block of its group;
 3. one Arrow task per (group, query block, candidate block) scores the two
-   blocks with one matrix product in NumPy and keeps each query's best
-   ``k`` candidates, plus ties at the cut-off;
+   blocks with matrix products in NumPy and keeps each query's best ``k``
+   candidates, so copies of one vector give no more rows than others;
 4. a bounded ``row_number`` window merges the per-block lists into the
    final top ``k`` per item, ties broken by ascending neighbour id.
 
@@ -27,9 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vectorbay.functions import ids
+from vectorbay.operators.block_search import id_places
 from vectorbay.operators.common import sized_broadcast
 
-BLOCK_SIZE = 1024  # items per block: a block pair is one matrix product of this size
+BLOCK_SIZE = 8192  # items per block
+QUERIES = 64  # queries of a block that are scored at a time
+SLACK = 1e-12  # how far the product of two vectors of length 1 may be from their cosine
+RUN = 64  # neighbouring scores of which only the best is looked at first
 
 _HIT_SCHEMA = T.StructType([
     T.StructField("_g", T.LongType()),
@@ -39,15 +43,34 @@ _HIT_SCHEMA = T.StructType([
 ])
 
 
-def _cosine_matrix(q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Cosine similarity of every row of ``q`` with every row of ``c``; 0 where a norm is 0."""
-    qn = np.linalg.norm(q, axis=1)
-    cn = np.linalg.norm(c, axis=1)
-    dots = q @ c.T
-    denom = np.outer(qn, cn)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        s = np.where(denom == 0.0, 0.0, dots / denom)
-    return s
+def _cosines(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Cosine similarity of each row of ``q`` with the same row of ``c``; 0 where a norm is 0. Equal vectors tie exactly."""
+    total, q_length, c_length = np.zeros(len(q)), np.zeros(len(q)), np.zeros(len(q))
+    for x, y in zip(q.T, c.T):
+        total += x * y
+        q_length += x * x
+        c_length += y * y
+    scale = np.sqrt(q_length) * np.sqrt(c_length)
+    return np.divide(total, scale, out=np.zeros_like(total), where=scale != 0)
+
+
+def _unit(v: np.ndarray) -> np.ndarray:
+    """The rows at length 1; zero rows stay."""
+    norms = np.linalg.norm(v, axis=1)[:, None]
+    return np.divide(v, norms, out=np.zeros_like(v), where=norms != 0)
+
+
+def _kth_best(s: np.ndarray, k: int) -> np.ndarray:
+    """For each row a value that at least its ``k`` best scores reach, and hardly any other.
+
+    Long rows are cut into runs: the ``k``-th best of their maxima is such a value.
+    """
+    runs = s.shape[1] // RUN
+    if runs > k:
+        s = s[:, :runs * RUN].reshape(len(s), runs, RUN).max(axis=2)
+    if s.shape[1] <= k:
+        return np.full(len(s), -np.inf)
+    return np.partition(s, -k, axis=1)[:, -k]
 
 
 def _no_hits() -> pd.DataFrame:
@@ -63,33 +86,23 @@ def _block_top(k: int):
             return _no_hits()
         qv = np.stack([np.asarray(v, dtype=np.float64) for v in q["_vec"]])
         cv = np.stack([np.asarray(v, dtype=np.float64) for v in c["_vec"]])
-        s = _cosine_matrix(qv, cv)
-        q_ids = q["_id"].to_numpy()
-        c_ids = c["_id"].to_numpy()
-        s[q_ids[:, None] == c_ids[None, :]] = -np.inf  # an item is not its own neighbour
-        keep = min(k, s.shape[1])
-        out_q, out_c, out_s = [], [], []
-        for i in range(s.shape[0]):
-            row = s[i]
-            valid = np.isfinite(row)
-            if not valid.any():
-                continue
-            if keep < valid.sum():
-                cut = np.partition(row[valid], -keep)[-keep]
-                idx = np.nonzero(valid & (row >= cut))[0]  # ties at the cut stay
-            else:
-                idx = np.nonzero(valid)[0]
-            out_q.append(np.repeat(q_ids[i], len(idx)))
-            out_c.append(c_ids[idx])
-            out_s.append(row[idx])
-        if not out_q:
-            return _no_hits()
-        return pd.DataFrame({
-            "_g": np.int64(pdf["_g"].iloc[0]),
-            "_id": np.concatenate(out_q),
-            "_nb": np.concatenate(out_c),
-            "score": np.concatenate(out_s),
-        })
+        q_ids, c_ids = q["_id"].to_numpy(), c["_id"].to_numpy()
+        own, places = pd.Index(c_ids).get_indexer(q_ids), id_places(c["_id"])
+        q_unit, c_unit = _unit(qv), _unit(cv)
+        found = []
+        for start in range(0, len(qv), QUERIES):
+            s = q_unit[start:start + QUERIES] @ c_unit.T
+            mine = own[start:start + len(s)]
+            s[np.flatnonzero(mine >= 0), mine[mine >= 0]] = -np.inf  # an item is not its own neighbour
+            rows, cols = np.nonzero(s >= np.maximum(_kth_best(s, k) - SLACK, -2)[:, None])
+            score = _cosines(qv[rows + start], cv[cols])
+            order = np.lexsort((places[cols], -score, rows))
+            rows, cols, score = rows[order], cols[order], score[order]
+            best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+            found.append((rows[best] + start, cols[best], score[best]))
+        rows, cols, score = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"_g": np.full(len(rows), pdf["_g"].iloc[0], np.int64), "_id": q_ids[rows], "_nb": c_ids[cols],
+                             "score": score})
     return run
 
 
