@@ -36,6 +36,24 @@ def test_declared_names_with_dots_are_found(spark):
                                        (3, "a.b", "TYPE_MISMATCH")]
 
 
+def test_a_filter_on_violations_checks_each_payload_once(spark):
+    checks = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        checks.add(1)
+        return text
+
+    schema = json.dumps({"fields": {"a": {"type": "array", "element_type": "string"}, "b": {"type": "object", "required": True}}})
+    df = spark.createDataFrame([('{"a": ["x", 1, null], "b": {}}', schema), (None, schema), ("[]", schema), ('{"b": 1}', None)],
+                               "payload string, payload_schema string").withColumn("payload", seen("payload"))
+    bad = ingest.with_violations(df).where(F.size("violations") > 0)
+    got = bad.select(F.explode("violations").alias("v")).select("v.field", "v.code", "v.actual", "v.idx").collect()
+    assert sorted(map(tuple, got)) == [("a[1]", "ARRAY_ELEMENT_TYPE_MISMATCH", "integer", 1), ("a[2]", "ARRAY_ELEMENT_TYPE_MISMATCH", "null", 2),
+                                       ("b", "REQUIRED_FIELD_MISSING", None, -1)]
+    assert checks.value == 4
+
+
 def test_roles_of_white_space_are_empty(spark):
     df = spark.createDataFrame([("\t",), (" \u00a0\n",), (" user\t",), (None,)], "r string")
     assert [r.r for r in df.select(threads.trimmed(F.col("r")).alias("r")).collect()] == ["", "", "user", None]

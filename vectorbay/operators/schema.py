@@ -63,8 +63,7 @@ def schema_drift(points: DataFrame, scopes: DataFrame) -> DataFrame:
     reg = sized_broadcast(reg.select("s_workspace", "s_name", "payload_schema", "_fields"))
     owned = points.join(reg, points["workspace"].eqNullSafe(reg["s_workspace"])
                         & (points["collection"] == reg["s_name"]))
-    checked = owned.withColumn("_paths", pl.payload_paths(F.col("payload"))).withColumn(
-        "violations", ingest.violations(F.col("payload"), F.col("_paths"), F.col("_fields")))
+    checked = ingest.with_violations(owned)
     tops = checked.select(
         "workspace", "collection", "point_id",
         F.explode(F.array_distinct(F.transform(
@@ -98,9 +97,8 @@ def observed_schemas(points: DataFrame) -> DataFrame:
     own fields.
     """
     coll = ["workspace", "collection"]
-    elements = F.transform("p.elems", lambda e: e["type"])
-    typed = points.select(*coll, F.explode(pl.payload_paths(F.col("payload"))).alias("p")).where("p.type != 'null'").select(
-        *coll, "p.place", "p.type", F.array_min(elements).alias("low"), F.array_max(elements).alias("high"))
+    typed = points.select(*coll, F.explode(pl.payload_shape(F.col("payload"))).alias("p")).where("p.type != 'null'").select(
+        *coll, "p.place", "p.type", F.array_min("p.elem_types").alias("low"), F.array_max("p.elem_types").alias("high"))
     counts = typed.groupBy(*coll, "place", "type").agg(F.count("*").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
     common = F.min(F.struct((-F.col("n")).alias("n"), "type", "low", "high")).alias("t")
     fields = counts.groupBy(*coll, "place").agg(F.sum("n").alias("present"), common)
