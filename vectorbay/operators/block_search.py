@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from vectorbay.functions import payload as pl
 from vectorbay.functions import vectors
 from vectorbay.functions.vectors import SIMILARITIES
-from vectorbay.operators import filters, ingest, search
+from vectorbay.operators import ingest, search
 from vectorbay.operators.blocks import meet_in_blocks
 from vectorbay.operators.common import sized_broadcast
 from vectorbay.operators.filter_matrix import ConditionIndex
@@ -26,8 +26,9 @@ from vectorbay.session import reliable_checkpoint_dir
 
 CANDIDATES = 65536  # candidates in a block
 REQUESTS = 8192  # requests in a block
-AT_ONCE = 32  # requests whose products with a block of candidates are held at a time
-SLACK = 1e-12  # how far a product may be from the sum it stands for, as a share of the lengths; 64 dimensions need 1e-14
+AT_ONCE = 64  # requests whose products with a block of candidates are held at a time
+SLICES = 64  # a bound on the best values comes from the smallest of up to so many values each
+PAIRS = 65536  # pairs of a request and a candidate that are scored at a time
 
 
 def scores(metric: str, vectors: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -56,25 +57,50 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
-def rough_orders(metric: str, vectors: np.ndarray, norms: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def product_columns(metric: str, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """What :func:`rough_orders` multiplies with: the columns in single precision, none longer than 1."""
+    longest = norms.max() or 1
+    if metric == "manhattan":
+        return vectors
+    if metric == "cosine":
+        return (vectors * np.divide(1, norms, out=np.zeros_like(norms), where=norms != 0)).astype(np.float32)
+    scaled = vectors / longest
+    return (np.vstack([scaled, (norms / longest) ** 2]) if metric == "euclidean" else scaled).astype(np.float32)
+
+
+def rough_orders(metric: str, vectors: np.ndarray, norms: np.ndarray, queries: np.ndarray,
+                 columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Values that put the columns of ``vectors`` into nearly the order of :func:`scores`, best first, for each of ``queries``.
 
-    Also returns by how much the values of each query may be wrong.
+    Also returns by how much the values of each query may be wrong. ``columns``
+    are :func:`product_columns`, for a caller that asks again and again.
     """
     if metric == "manhattan":
         return np.stack([scores(metric, vectors, norms, q) for q in queries]), np.zeros(len(queries))
-    lengths, longest = np.sqrt((queries * queries).sum(axis=1)), norms.max()
-    found = queries @ vectors
-    if metric == "euclidean":
-        found *= -2
-        found += norms * norms
-        return found, SLACK * (lengths + longest) ** 2
-    np.negative(found, out=found)
-    if metric == "dot":
-        return found, SLACK * lengths * longest
-    found *= np.divide(1, norms, out=np.zeros_like(norms), where=norms != 0)
-    found *= np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths != 0)[:, None]
-    return found, np.full(len(queries), SLACK)
+    columns = product_columns(metric, vectors, norms) if columns is None else columns
+    lengths = np.sqrt((queries * queries).sum(axis=1))[:, None]
+    wrong = (queries.shape[1] + 8) * 2.0 ** -23  # twice what rounding each factor, product and sum can add up to
+    if metric == "euclidean":  # squared distances without the query's own square, scaled so that no factor exceeds 2
+        share = lengths / (norms.max() or 1)
+        factors = np.hstack([-2 * queries / (norms.max() or 1), np.ones_like(lengths)]) / (1 + share)
+        wrong *= 2
+    else:
+        factors = -np.divide(queries, lengths, out=np.zeros_like(queries), where=lengths != 0)
+    return factors.astype(np.float32) @ columns, np.full(len(queries), wrong)
+
+
+def may_be_best(rough: np.ndarray, wrong: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the values that may be among the ``bounds`` smallest of their row; infinite ones never are."""
+    slices = max(1, min(SLICES, rough.shape[1] // (4 * int(bounds.max()))))
+    width = rough.shape[1] // slices
+    least = rough[:, :width].copy()
+    for start in range(width, slices * width, width):
+        np.minimum(least, rough[:, start:start + width], out=least)
+    places = np.minimum(bounds, width) - 1
+    limits = np.partition(least, np.unique(places), axis=1)[np.arange(len(rough)), places].astype(np.float64) + 2 * wrong
+    limits[bounds > width] = np.inf
+    limits = np.minimum(np.nextafter(limits.astype(rough.dtype), np.inf, dtype=rough.dtype), np.finfo(rough.dtype).max)
+    return np.divmod(np.flatnonzero(rough <= limits[:, None]), rough.shape[1])
 
 
 def id_places(ids: pd.Series) -> np.ndarray:
@@ -119,18 +145,23 @@ def search_blocks(reqs: DataFrame, cands: DataFrame, scope_col: str, id_col: str
         column = {row: i for i, row in enumerate(filtered)}
         bounds = (r["skip_n"] + r["top_k"]).to_numpy()
         for metric, alike in r.reset_index(drop=True).groupby("metric"):
+            columns = product_columns(metric, vectors, norms)
             for start in range(0, len(alike), AT_ONCE):
                 some = alike.iloc[start:start + AT_ONCE]
-                queries = np.stack(some["q_vector"]).astype(np.float64)
-                for i, query, rough, wrong in zip(some.index, queries, *rough_orders(metric, vectors, norms, queries)):
-                    rows = np.flatnonzero(passing(column[i])) if i in column else np.arange(len(c))
-                    if len(rows) > bounds[i]:
-                        rough = rough[rows]
-                        rows = rows[rough <= np.partition(rough, bounds[i] - 1)[bounds[i] - 1] + 2 * wrong]
-                    score = scores(metric, vectors[:, rows], norms[rows], query)
-                    order = -score if metric in SIMILARITIES else score
-                    first = np.lexsort((places[rows], order))[:bounds[i]]
-                    found.append((np.full(len(first), i), rows[first], score[first], order[first]))
+                queries, asked = np.stack(some["q_vector"]).astype(np.float64), some.index.to_numpy()
+                rough, wrong = rough_orders(metric, vectors, norms, queries, columns)
+                for i in np.flatnonzero(np.isin(asked, filtered)):
+                    rough[i, ~passing(column[asked[i]])] = np.inf
+                at, rows = may_be_best(rough, wrong, bounds[asked])
+                score = np.concatenate([np.empty(0), *(
+                    scores(metric, vectors[:, rows[x:x + PAIRS]], norms[rows[x:x + PAIRS]], queries.T[:, at[x:x + PAIRS]])
+                    for x in range(0, len(rows), PAIRS))])
+                order = -score if metric in SIMILARITIES else score
+                ranked = np.lexsort((places[rows], order, at))
+                at = at[ranked]
+                first = np.arange(len(at)) - np.searchsorted(at, at) < bounds[asked[at]]
+                ranked = ranked[first]
+                found.append((asked[at[first]], rows[ranked], score[ranked], order[ranked]))
         asked, rows, score, order = (np.concatenate(x) for x in zip(*found))
         hits = r[told].iloc[asked].reset_index(drop=True)
         return hits.assign(**{id_col: c[id_col].to_numpy()[rows], "_row": c["_row"].to_numpy()[rows], "score": score, "_order": order})
@@ -184,9 +215,8 @@ def knn_join_keyed(requests: DataFrame, points: DataFrame, scopes: DataFrame, ke
                    & (F.coalesce(F.col("reason"), F.lit("OK")).isin("OK", "FILTER", "BAD_LIMIT")))
     reqs = reqs.select("query_id", F.col("workspace").alias("q_workspace"), F.col("scope").alias("q_scope"),
                        F.col("vector").alias("q_vector"), "metric", *_unfiltered(k))
-    cands = filters.with_paths_map(points.select("workspace", "collection", "point_id", "vector", "payload")).select(
-        "workspace", "collection", "point_id", "vector", F.lit(None).cast("string").alias("payload"),
-        pl.value_at(F.col("pm"), F.lit(key))["text"].alias("category")).where("category is not null").checkpoint()
+    cands = points.select("workspace", "collection", "point_id", "vector", F.lit(None).cast("string").alias("payload"),
+                          pl.string_at(F.col("payload"), key).alias("category")).where("category is not null").checkpoint()
     values = cands.select(F.col("workspace").alias("_ws"), F.col("collection").alias("_coll"),
                           F.col("category").alias("_value")).distinct()
     each = reqs.join(values, F.col("q_workspace").eqNullSafe(F.col("_ws")) & (F.col("q_scope") == F.col("_coll"))).select(
@@ -212,8 +242,8 @@ def category_fill(points: DataFrame, scopes: DataFrame, k: int = 10, key: str =
     the one with the best neighbour wins. Collections without a label give no rows.
     """
     reliable_checkpoint_dir(points.sparkSession)
-    label = pl.value_at(F.col("pm"), F.lit(key))["text"]
-    known = filters.with_paths_map(points.select("workspace", "collection", "point_id", "vector", "payload")).select(
+    label = pl.string_at(F.col("payload"), key)
+    known = points.select(
         F.monotonically_increasing_id().alias("query_id"), "workspace", "collection", "point_id", "vector",
         F.when(label.rlike(r"(?U)\S"), label).alias("category")).checkpoint()
     metric = ingest.collection_registry(scopes).select("s_workspace", "s_name", "metric")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorbay.operators.common import sized_broadcast
+from vectorbay.session import reliable_checkpoint_dir
 
 
 def meet_in_blocks(left: DataFrame, right: DataFrame, scope: list[str], left_rows: int, right_rows: int,
@@ -17,7 +18,8 @@ def meet_in_blocks(left: DataFrame, right: DataFrame, scope: list[str], left_row
 
     Both sides hold the columns ``scope``, null equal to null. Blocks hold
     about ``left_rows`` and ``right_rows`` rows, dealt by a hash of the first
-    column that isn't the scope's.
+    column that isn't the scope's. Tasks are not merged by the size of their
+    rows, since comparing two small blocks may take long.
     """
     def keyed(df: DataFrame) -> DataFrame:
         return df.withColumn("_scope", F.to_json(F.struct(*scope)))  # leaves null out, so it differs from any name
@@ -25,8 +27,12 @@ def meet_in_blocks(left: DataFrame, right: DataFrame, scope: list[str], left_row
     def blocks(df: DataFrame, rows: int, name: str) -> DataFrame:
         return df.groupBy("_scope").agg(F.ceil(F.count("*") / rows).alias(name))
 
+    reliable_checkpoint_dir(left.sparkSession)
     left, right = keyed(left), keyed(right)
-    sizes = sized_broadcast(blocks(left, left_rows, "_lefts").join(blocks(right, right_rows, "_rights"), "_scope"))
+    sizes = blocks(left, left_rows, "_lefts").join(blocks(right, right_rows, "_rights"), "_scope").checkpoint()
+    pairs = sizes.agg(F.sum(F.col("_lefts") * F.col("_rights"))).first()[0] or 1
+    tasks = min(pairs, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sizes = sized_broadcast(sizes)
 
     def own(df: DataFrame, count: str) -> Column:
         return F.pmod(F.xxhash64(next(c for c in df.columns if c not in scope)), count)
@@ -37,4 +43,5 @@ def meet_in_blocks(left: DataFrame, right: DataFrame, scope: list[str], left_row
     dealt_left = left.join(sizes, "_scope").select(*left.columns, own(left, "_lefts").alias("_left"), each("_rights").alias("_right"))
     dealt_right = right.join(sizes, "_scope").select(*right.columns, each("_lefts").alias("_left"), own(right, "_rights").alias("_right"))
     key = ["_scope", "_left", "_right"]
-    return dealt_left.groupBy(*key).cogroup(dealt_right.groupBy(*key)).applyInPandas(run, schema)
+    return dealt_left.repartition(tasks, *key).groupBy(*key).cogroup(
+        dealt_right.repartition(tasks, *key).groupBy(*key)).applyInPandas(run, schema)
