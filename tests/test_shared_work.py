@@ -79,6 +79,13 @@ def test_probed_cells_meet_in_blocks(made_up, blocks, monkeypatch):
         best(points, q, 5, lambda text, q=q: not q[7] or text == PAYLOADS[0])[1:], 1)}
 
 
+def test_searches_need_no_rounds_over_all_points(made_up, monkeypatch):
+    points, asked, (p, r, s) = made_up
+    monkeypatch.setattr(approximate, "kmeans_centroids", refuse)
+    got = approximate.search_recall(r.selectExpr("* except (nprobe)", "3 as nprobe"), p, s, cells=3).where("method = 'ivf'").collect()
+    assert {(x.query_id, x.recall) for x in got} == {(q[0], 1.0) for q in asked if not q[10]}
+
+
 def test_shortlists_come_from_blocks(made_up, blocks, monkeypatch):
     _points, _asked, (p, r, s) = made_up
     monkeypatch.setattr(search, "pair_candidates", refuse)
