@@ -139,3 +139,35 @@ def test_a_merge_rewrites_changed_buckets_only(spark, scratch_dir):
     got = sorted((r.w is not None, r.k, r.v, r.seq) for r in merged.read_merged(
         spark, scratch_dir, spark.createDataFrame([], ddl).schema).collect())
     assert got == [(False, k, "c" if k == 5 else "a", 2 if k == 5 else 1) for k in range(200)] + [(True, 5, "d", 1)]
+
+
+def test_a_merge_works_its_rows_out_once(spark, scratch_dir):
+    ddl = "w string, k int, v string, seq bigint"
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        worked_out.add(1)
+        return row
+
+    def merge(rows):
+        made = spark.sparkContext.parallelize(rows, 2).map(counted)
+        return merged.merge_latest(spark.createDataFrame(made, ddl), scratch_dir, ["w", "k"], ["seq"], buckets=4)
+    assert len(merge([(None, k, "a", 1) for k in range(40)])) == 4 and worked_out.value == 40
+    assert len(merge([(None, k, "b", 2) for k in range(20)] + [("", 1, "c", 1)])) == 4 and worked_out.value == 61
+    got = {(r.w, r.k): r.v for r in merged.read_merged(spark, scratch_dir, spark.createDataFrame([], ddl).schema).collect()}
+    assert got == {(None, k): "b" if k < 20 else "a" for k in range(40)} | {("", 1): "c"}
+
+
+def test_stored_checks_are_not_made_again(spark, sf001):
+    writes, scopes = read(spark, sf001, "point_writes"), read(spark, sf001, "scopes")
+    checked = ingest.checked_rows(writes, scopes).cache()
+    try:
+        c = ingest.classify(writes, scopes, checked)
+        plan = c._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation" in plan and "_violations" not in plan.split("InMemoryRelation")[0]
+        reasons = ["write_id", "reason", "strict_rejected"]
+        got, want = c.select(*reasons), ingest.classify(writes, scopes).select(*reasons)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        assert got.where("strict_rejected").count() > 0
+    finally:
+        checked.unpersist()

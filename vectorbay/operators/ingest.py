stream_upsert: check each micro-batch once and work its points out once

Symptom: stream_upsert read 786,803 rows and shuffled 452 MB to turn 303,428 writes into 179,442 points.
Evidence: the write feed was scanned and its payloads were checked twice, once to find refused batches; the merge then reduced the accepted rows to points again for each of its steps, and regrouped them although nothing was stored yet.
Fix: the checked rows of a micro-batch are stored on disk for all their readers, the merge stores the points that it takes in, and rows of buckets without stored rows are written as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 694 -> 603 s, shuffle 4.72 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 7.92 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 243 -> 214 MB; at 6 GB of input CPU 2466 -> 1877 s, shuffle 27.98 -> 17.72 GB, spill 0.63 -> 0.00 GB, read 58.04 -> 47.52 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 717 -> 601 s, shuffle 4.68 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 10.20 -> 7.93 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 243 -> 214 MB.

@@ -108,20 +108,31 @@ def _strict_schema(annotated: DataFrame) -> DataFrame:
 
 
 def strict_refusals(annotated: DataFrame) -> DataFrame:
-    """(batch_id, scope_id) pairs whose rows strict enforcement refuses."""
+    """(batch_id, scope_id) pairs whose rows strict enforcement refuses.
+
+    Rows of :func:`checked_rows` are not checked again.
+    """
     strict = _strict_schema(annotated).where(F.col("payload_schema").isNotNull())
-    return with_violations(strict).where(F.size("violations") > 0).select("batch_id", "scope_id").distinct()
+    checked = strict if "violations" in annotated.columns else with_violations(strict)
+    return checked.where(F.size("violations") > 0).select("batch_id", "scope_id").distinct()
+
 
+def checked_rows(writes: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Annotated write rows with their ``violations`` of schemas that strict enforcement applies."""
+    return with_violations(_strict_schema(annotate(writes, scopes)))
 
-def classify(writes: DataFrame, scopes: DataFrame) -> DataFrame:
+
+def classify(writes: DataFrame, scopes: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Every write row with its final ``reason`` (null when accepted).
 
     ``strict_rejected`` tells whether strict enforcement refused the rows
-    that the row's batch holds for the row's collection.
+    that the row's batch holds for the row's collection. ``checked`` is
+    :func:`checked_rows` of the writes when the caller has stored it; the
+    rows are read twice, once to find the refused batches.
     """
-    a = annotate(writes, scopes)
+    a = checked_rows(writes, scopes) if checked is None else checked
     refused = strict_refusals(a).withColumn("_refused", F.lit(True))
-    a = with_violations(_strict_schema(a)).join(refused, ["batch_id", "scope_id"], "left")
+    a = a.join(refused, ["batch_id", "scope_id"], "left")
     reason = (F.when(F.col("row_reason").isNotNull(), F.col("row_reason"))
               .when(F.size("violations") > 0, F.lit("SCHEMA_VIOLATION"))
               .when(F.col("_refused"), F.lit("BATCH_REJECTED")))

@@ -8,6 +8,7 @@ which a row is new or newer. Merging the same rows again writes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,20 +40,34 @@ def merge_latest(rows: DataFrame, folder: str, key: list[str], order: list[str],
         best = F.max_by(F.struct("_new", *values), F.struct(*order, ~F.col("_new"))).alias("_row")
         return both.groupBy(*key).agg(best).select(*key, "_row.*")
 
-    met = [r["bucket"] for r in rows.select(bucket.alias("bucket")).distinct().collect()]
-    stored = _read_buckets(spark, folder, [listed[b] for b in met], schema)
-    keys = [*key, *order]
-    changed = [r["bucket"] for r in latest(stored.select(*keys), rows.select(*keys), []).where("_new").select(
-        bucket.alias("bucket")).distinct().collect()]
-    if not changed and last is not None:
-        return []
-    if changed:
-        stored = _read_buckets(spark, folder, [listed[b] for b in changed], schema)
-        values = [c for c in schema.names if c not in key]
-        merged = latest(stored, rows.where(bucket.isin(changed)), values).select(*schema.names, bucket.alias("bucket"))
-        part = write_part(merged.repartition("bucket"), folder, ["bucket"])
-        for b in changed:
-            listed[b]["part"] = part
+    def among(some: list[int]) -> DataFrame:
+        return rows.where(F.col("bucket").isin(some))
+
+    rows = rows.withColumn("bucket", bucket).persist(StorageLevel.DISK_ONLY)  # for buckets, keys and the rows to write
+    try:
+        met = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        held = [b for b in met if listed[b]["part"]]
+        first = [b for b in met if not listed[b]["part"]]  # nothing is stored there yet, so their rows are all new
+        renewed = []
+        if held:
+            stored, keys = _read_buckets(spark, folder, [listed[b] for b in held], schema), [*key, *order]
+            renewed = [r["bucket"] for r in latest(stored.select(*keys), among(held).select(*keys), []).where("_new").select(
+                bucket.alias("bucket")).distinct().collect()]
+        changed = first + renewed
+        if not changed and last is not None:
+            return []
+        if changed:
+            merged = among(first)
+            if renewed:
+                stored = _read_buckets(spark, folder, [listed[b] for b in renewed], schema)
+                values = [c for c in schema.names if c not in key]
+                merged = merged.unionByName(latest(stored, among(renewed).drop("bucket"), values).select(
+                    *schema.names, bucket.alias("bucket")))
+            part = write_part(merged.repartition("bucket"), folder, ["bucket"])
+            for b in changed:
+                listed[b]["part"] = part
+    finally:
+        rows.unpersist()
     publish(spark.createDataFrame([(b, r["part"]) for b, r in sorted(listed.items())], "bucket int, part string"), folder)
     return sorted(changed)
 

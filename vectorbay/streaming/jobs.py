@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,14 +55,16 @@ def upsert_stream(spark: SparkSession, data_dir: str, work_dir: str,
     current, q_dir = os.path.join(work_dir, CURRENT), os.path.join(work_dir, QUARANTINE)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        c = ingest.classify(batch, scopes).cache()
+        checked = ingest.checked_rows(batch, scopes).persist(StorageLevel.DISK_ONLY)  # for refused batches and both tables
         try:
+            checked.count()  # stores all rows; two first readers at a time would both work them out
+            c = ingest.classify(batch, scopes, checked)
             merge_latest(ingest.current_points(c.where(F.col("reason").isNull())), current, POINT_KEY, ["batch_id", "pos"])
             write_epoch(c.where(F.col("reason").isNotNull()).select(
                 "write_id", "batch_id", "pos", "workspace", "collection", "point_id", "reason")
                 .dropDuplicates(["write_id"]), q_dir, epoch_id)
         finally:
-            c.unpersist()
+            checked.unpersist()
 
     run_until_caught_up(_start(writes, work_dir, handle))
     return read_merged(spark, current, T.StructType([
