@@ -114,3 +114,31 @@ def test_changes_lead_from_the_old_state_to_the_new(spark, data_root, tables):
             assert r.vector is None
         else:
             assert (tuple(r.vector), json.dumps(value(r.payload), sort_keys=True)) == new[tuple(r[:3])]
+
+
+def test_vectors_are_compared_apart_from_the_edits(spark, monkeypatch):
+    # Points and edits made up for this test; each point has a row before and one after the time, or only one of them.
+    early, late = "2026-01-01 00:00:00", "2026-02-01 00:00:00"
+    rows = [(None, "1", [1.0, 0.0], None, 1, early), (None, "1", [1.0, -0.0], None, 2, late),
+            (None, "2", [1.0, 2.0], '{"a": 1}', 1, early), (None, "2", [1.0, 2.0], '{ "a":1}', 2, late),
+            ("", "2", [1.0, 2.0], None, 1, early), ("", "2", [1.0, 2.0], "{}", 2, late),
+            (None, "3", [3.0, 3.0], '{"a": 1}', 1, early), (None, "3", [3.0, 4.0], '{"a": 1}', 2, late), (None, "3", [3.0, 4.0], '{"a": 1}', 2, late),
+            (None, "4", [5.0, 5.0], '{"a": 1}', 1, early), (None, "5", [5.0, 6.0], None, 2, late), (None, "6", [5.0, 7.0], '{"a": 1}', 1, early)]
+    accepted_rows = spark.createDataFrame(rows, "workspace string, cid string, vector array<float>, payload string, batch_id bigint, at string"
+                                          ).selectExpr("*", "'c' as collection", "0 as pos", "cast(at as timestamp_ntz) as written_at")
+    edits = spark.createDataFrame([(1, "3", "set_payload", '{"b": 2}', late), (2, "4", "delete_points", None, late), (3, None, "set_payload", "{}", late)],
+                                  "edit_id bigint, point_id string, op string, body string, at string").selectExpr(
+        "*", "cast(null as string) as workspace", "'c' as collection", "cast(null as string) as path", "cast(at as timestamp_ntz) as issued_at")
+    carried, apply = [], changes.point_edits.apply_edit_feed
+
+    def watched(points, *args, **named):
+        carried.extend(points.columns)
+        return apply(points, *args, **named)
+
+    monkeypatch.setattr(changes.point_edits, "apply_edit_feed", watched)
+    found = changes.point_changes(accepted_rows, edits, "2026-01-15 00:00:00").drop("collection").collect()
+    assert "vector" not in carried
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (None, "1", "changed", True, False, [1.0, -0.0], None), ("", "2", "changed", False, True, [1.0, 2.0], "{}"),
+        (None, "3", "changed", True, True, [3.0, 4.0], '{"a":1,"b":2}'), (None, "4", "removed", None, None, None, None),
+        (None, "5", "added", None, None, [5.0, 6.0], None)], key=str)

@@ -2,8 +2,9 @@
 
 One pass over the accepted rows keeps two rows for each point: the latest one
 and the latest one written before the earlier time. Each state then takes the
-edits that were issued by its time. The states meet as digests of their
-contents, so vectors and payloads are fetched for changed points only.
+edits that were issued by its time. Edits never change vectors, so these are
+compared before and take no part in them. The states meet as digests of their
+payloads, so vectors and payloads are fetched for changed points only.
 """
 
 from __future__ import annotations
@@ -19,17 +20,20 @@ POINT_KEY = point_edits.POINT_KEY
 
 
 def two_states(accepted: DataFrame, since: Column) -> DataFrame:
-    """Each point's winning row now (``new``) and among the rows written before ``since`` (``old``, may be null)."""
+    """Each point's winning row now (``new``) and among the rows written before ``since`` (``old``, may be null).
+
+    ``kept`` tells whether the row that wins now was written before ``since``, so that both are the same.
+    """
     row, place = F.struct("vector", "payload"), F.struct("batch_id", "pos")
     return accepted.groupBy("workspace", "collection", F.col("cid").alias("point_id")).agg(
         F.max_by(row, place).alias("new"),
-        F.max_by(row, F.when(F.col("written_at") < since, place)).alias("old"))
+        F.max_by(row, F.when(F.col("written_at") < since, place)).alias("old"),
+        F.max_by(F.coalesce(F.col("written_at") < since, F.lit(False)), place).alias("kept"))
 
 
 def _digests(state: DataFrame, name: str) -> DataFrame:
     payload = F.coalesce(F.sha2(pl.comparable_json(F.col("payload")), 256), F.lit("none"))
-    vector = F.sha2(F.col("vector").cast("string"), 256)
-    return state.select(*POINT_KEY, F.lit(name).alias("state"), F.struct(vector.alias("v"), payload.alias("p")).alias("digest"))
+    return state.withColumns({"state": F.lit(name), "digest": payload}).drop("payload")
 
 
 def point_changes(accepted: DataFrame, edits: DataFrame, since: str) -> DataFrame:
@@ -43,16 +47,26 @@ def point_changes(accepted: DataFrame, edits: DataFrame, since: str) -> DataFram
     reliable_checkpoint_dir(accepted.sparkSession)
     at = F.lit(since).cast("timestamp_ntz")
     both = two_states(accepted, at).checkpoint()
-    new = point_edits.apply_edit_feed(both.select(*POINT_KEY, "new.*"), edits).checkpoint()
-    old = point_edits.apply_edit_feed(both.where("old is not null").select(*POINT_KEY, "old.*"),
-                                      edits.where(F.col("issued_at") < at))
-    met = _digests(old, "old").unionByName(_digests(new, "new")).groupBy(*POINT_KEY).agg(
-        *[F.max(F.when(F.col("state") == s, F.col("digest"))).alias(s) for s in ("old", "new")])
+    other = F.when(F.col("kept"), False).otherwise(
+        ~F.col("old.vector").cast("string").eqNullSafe(F.col("new.vector").cast("string")))
+    new = point_edits.apply_edit_feed(both.select(*POINT_KEY, other.alias("vector_changed"), "new.payload"), edits,
+                                      kept=("vector_changed",)).checkpoint()
+    old = point_edits.apply_edit_feed(both.where("old is not null").select(*POINT_KEY, "old.payload"),
+                                      edits.where(F.col("issued_at") < at), kept=())
+    met = _digests(new, "new").unionByName(_digests(old, "old"), allowMissingColumns=True).groupBy(*POINT_KEY).agg(
+        *[F.max(F.when(F.col("state") == s, F.col("digest"))).alias(s) for s in ("old", "new")],
+        F.max("vector_changed").alias("vector_changed"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    differs = [F.when(change == "changed", F.col(f"old.{part}") != F.col(f"new.{part}")).alias(name)
-               for part, name in (("v", "vector_changed"), ("p", "payload_changed"))]
-    found = met.where(~F.col("old").eqNullSafe(F.col("new"))).select(*POINT_KEY, change.alias("change"), *differs)
-    contents = new.select(*[F.col(c).alias(f"_{c}") for c in POINT_KEY], "vector", "payload")
-    same = (F.col("workspace").eqNullSafe(F.col("_workspace")) & (F.col("collection") == F.col("_collection"))
-            & (F.col("point_id") == F.col("_point_id")))
-    return found.join(contents, same, "left").select(*found.columns, "vector", "payload")
+    differs = [F.when(change == "changed", differs).alias(name) for name, differs in (
+        ("vector_changed", F.col("vector_changed")), ("payload_changed", F.col("old") != F.col("new")))]
+    found = met.where(~F.col("old").eqNullSafe(F.col("new")) | F.col("vector_changed")).select(
+        *POINT_KEY, change.alias("change"), *differs)
+
+    def fetched(df: DataFrame, source: DataFrame, content: str) -> DataFrame:
+        side = source.select(*[F.col(c).alias(f"_{c}") for c in POINT_KEY], content)
+        same = (df["workspace"].eqNullSafe(side["_workspace"]) & (df["collection"] == side["_collection"])
+                & (df["point_id"] == side["_point_id"]))
+        return df.join(side, same, "left").drop(*[f"_{c}" for c in POINT_KEY])
+
+    full = fetched(fetched(found, both, "new.vector"), new, "payload")
+    return full.withColumn("vector", F.when(F.col("change") != "removed", F.col("vector"))).select(*found.columns, "vector", "payload")
